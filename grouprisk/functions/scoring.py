@@ -1,0 +1,29 @@
+"""Scores of saved linear and logistic models as ``Column`` expressions.
+
+A saved model is ``(feature_names, params)`` with the intercept first. Its
+score over a table is a plain arithmetic expression, so scoring runs inside
+generated code; a row with a null among the model's features gets a null
+score and is left out by the callers.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def linear_score(feature_names: Sequence[str], params: Sequence[float]) -> Column:
+    """``params[0] + sum params[k+1] * x_k``; null when any feature is null."""
+    if len(params) != len(feature_names) + 1:
+        raise ValueError("params must hold the intercept and one weight per feature")
+    expr = F.lit(float(params[0]))
+    for name, w in zip(feature_names, params[1:]):
+        expr = expr + F.lit(float(w)) * F.col(name).cast("double")
+    return expr
+
+
+def sigmoid(z: Column) -> Column:
+    """``1 / (1 + e^-z)``."""
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
