@@ -21,6 +21,7 @@ from grouprisk.learners.moments import (
 )
 from grouprisk.operators.split import split_exact
 from grouprisk.plans.cleaning import communities_by_plurality, wine_samples
+from grouprisk.plans.results import result_frame
 from grouprisk.session import fresh_dir
 from grouprisk.sources.tables import distinct_contacts, once_per_key, read_table
 from grouprisk.training.regression import add_mixture, check_bound, train_least_squares
@@ -66,8 +67,7 @@ def document_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history_frame(spark: SparkSession, pdf: pd.DataFrame, schema: T.StructType) -> DataFrame:
-    pdf = pdf.astype(object).where(pdf.notna(), None)
-    return spark.createDataFrame(pdf[[f.name for f in schema.fields]], schema)
+    return result_frame(spark, pdf, [(f.name, f.dataType) for f in schema.fields])
 
 
 def _round_rows(hist: pd.DataFrame, group_name: str, weight: str = "weight") -> pd.DataFrame:
