@@ -74,7 +74,11 @@ def _normalise(pdf: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
     out = pdf[columns].copy()
     for c in columns:
         s = out[c]
-        if pd.api.types.is_float_dtype(s) or s.dtype == object and s.map(
+        if pd.api.types.is_datetime64_any_dtype(s):
+            if getattr(s.dt, "tz", None) is not None:
+                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
+            out[c] = s.astype(str)
+        elif pd.api.types.is_float_dtype(s) or s.dtype == object and s.map(
             lambda v: isinstance(v, float)
         ).any():
             out[c] = pd.to_numeric(s, errors="coerce").round(6)
