@@ -1,0 +1,81 @@
+"""Logistic-regression jobs: a plain weighted fit and the default minimax experiment."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from grouprisk.learners import logistic
+from grouprisk.plans.contacts import load_or_prepare_dataset
+from grouprisk.plans.regression_runs import CONTACT_NUMERIC
+from grouprisk.plans.results import result_frame
+from grouprisk.sources.prepared import feature_names_of
+from grouprisk.sources.tables import distinct_contacts, read_table
+from grouprisk.training.rowpass import group_errors_from_cells, minimax_rounds
+
+
+def fit_logistic(spark: SparkSession, data_dir: str, c: float = 1e15) -> DataFrame:
+    """Coefficients of subscription on numeric contact features (unit weights, L2 with ``C``).
+
+    Raises :class:`grouprisk.learners.logistic.NotConverged` when Newton's
+    method does not converge.
+    """
+    people = distinct_contacts(read_table(spark, data_dir, "contacts"), [*CONTACT_NUMERIC, "subscribed"])
+    rows = people.dropna(subset=CONTACT_NUMERIC).select(
+        *[F.col(f).cast("double").alias(f) for f in CONTACT_NUMERIC],
+        (F.col("subscribed") == "yes").cast("double").alias("y"),
+    )
+    d = logistic.design(rows, [F.col(f) for f in CONTACT_NUMERIC], "y", [])
+    try:
+        fit = logistic.newton(d, lambda cells: np.ones(len(cells)), c=c)
+    finally:
+        d.release()
+    intercept, coef = d.std.to_original(fit.beta)
+    pdf = pd.DataFrame({"term": ["intercept", *CONTACT_NUMERIC], "coefficient": [intercept, *coef]})
+    return result_frame(spark, pdf, [("term", T.StringType()), ("coefficient", T.DoubleType())])
+
+
+def minimax_logistic(
+    prepared: DataFrame, group: str, rounds: int, c: float = 1e15, stop_threshold: float | None = None
+) -> pd.DataFrame:
+    """Minimax reweighting of groups with weighted logistic regression and log loss."""
+    names = feature_names_of(prepared)
+    d = len(names) if names else len(prepared.first()["features"])
+    design = logistic.design(
+        prepared, [F.col("features")[i] for i in range(d)], "label", [group]
+    )
+    try:
+        sizes = design.frame.groupBy(group).count().toPandas().set_index(group)["count"].sort_index()
+
+        def fit_round(cell_weight, previous):
+            start, start_sums = previous if previous is not None else (None, None)
+            fit = logistic.newton(design, cell_weight, c=c, start=start, start_sums=start_sums)
+            s = fit.sums
+            return (fit.beta, s), group_errors_from_cells(s.cells, group, s.n, s.loss, s.wrong)
+
+        return minimax_rounds(fit_round, group, sizes, rounds, stop_threshold=stop_threshold)
+    finally:
+        design.release()
+
+
+def minimax_training_run(spark: SparkSession, data_dir: str, rounds: int = 25) -> DataFrame:
+    """The default experiment on the prepared contacts: minimax over jobs, logistic learner, log loss.
+
+    The saved prepared dataset is reused when one exists for this input.
+    Each round's group errors come from the last Newton pass of its fit.
+    """
+    prepared = load_or_prepare_dataset(spark, data_dir)
+    hist = minimax_logistic(prepared, "job", rounds, stop_threshold=1e-12)
+    hist = hist.sort_values(["round"], kind="mergesort")
+    key = hist["group"].astype(object).where(hist["group"].notna(), "\u0000all")
+    hist["mixture_log_loss"] = hist.groupby(key, sort=False)["log_loss"].transform(
+        lambda s: s.expanding().mean()
+    )
+    return result_frame(spark, hist, [
+        ("round", T.IntegerType()), ("group", T.StringType()), ("n", T.LongType()),
+        ("log_loss", T.DoubleType()), ("mixture_log_loss", T.DoubleType()),
+        ("zero_one", T.DoubleType()), ("weight", T.DoubleType()),
+    ])
