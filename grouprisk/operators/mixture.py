@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grouprisk.operators.sets import join_keys_null_safe
+
 
 def running_mean(
     df: DataFrame,
@@ -48,7 +50,7 @@ def error_trajectory(
     pop = population_mixture.select(
         *keys, "round", F.col("mixture_error").alias("pop_mixture_error")
     )
-    return pop.join(worst, [*keys, "round"], "left").select(
+    return join_keys_null_safe(pop, worst, [*keys, "round"], "left").select(
         *keys, "round", "pop_mixture_error", "worst_mixture_error", "worst_group"
     )
 
