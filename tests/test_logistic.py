@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grouprisk.learners import logistic
-from grouprisk.plans import logistic_runs
+from grouprisk.plans import learner_runs
 from grouprisk.plans.regression_runs import CONTACT_NUMERIC
 from tests.conftest import duck_query, spark_rows
 
@@ -51,7 +51,7 @@ def _contact_rows(data_dir: str) -> pd.DataFrame:
 @pytest.mark.parametrize("which", ["sf0001", "sf001", "odd"])
 def test_fit_logistic_matches_dense_solve(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    got = spark_rows(logistic_runs.fit_logistic(spark, data_dir))
+    got = spark_rows(learner_runs.fit_logistic(spark, data_dir))
     assert got["term"].tolist() == ["intercept", *CONTACT_NUMERIC]
     rows = _contact_rows(data_dir)
     x = rows[CONTACT_NUMERIC].to_numpy(float)
@@ -117,7 +117,7 @@ def test_not_converging_raises(spark):
 
 
 def test_minimax_training_run_laws(spark, sf0001):
-    hist = spark_rows(logistic_runs.minimax_training_run(spark, sf0001, rounds=3))
+    hist = spark_rows(learner_runs.minimax_training_run(spark, sf0001, rounds=3))
     assert sorted(hist["round"].unique().tolist()) == [1, 2, 3]
     groups = hist[hist["group"].notna()]
     for _, part in groups.groupby("round"):
