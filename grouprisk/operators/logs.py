@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouprisk.functions.losses import predicted_class
-from grouprisk.sources.tables import distinct_contacts
+from grouprisk.sources.tables import distinct_contacts, once_per_key
 
 LOG_COLUMNS = ["log_id", "run_id", "round", "contact_id", "split", "score"]
 
@@ -37,22 +37,17 @@ def scored_log(
 ) -> DataFrame:
     """Scored rows: one per distinct ``log_id`` with a score and a known contact.
 
-    Copies of a ``log_id`` are identical rows, so they share ``contact_id``.
-    The log is therefore hash-partitioned by ``contact_id`` once; that single
-    shuffle serves both the removal of copies and the join to the contacts,
-    which are partitioned the same way by their own de-duplication. Any
-    contact's rows number at most runs times rounds, so the partitioning does
-    not skew.
+    Copies of a ``log_id`` are identical rows, so removing exact copies
+    keeps one per ``log_id``; the partial aggregate drops copies on the map
+    side, before any shuffle. The join to the contacts then shuffles the log
+    by ``contact_id``; a contact with a very large share of the log makes a
+    skewed partition there, which adaptive execution's skew-join handling
+    splits across tasks.
 
     Columns: the log columns, the group columns, ``y`` and ``pred``
     (1 where ``score`` is strictly above ``threshold``).
     """
-    log = (
-        score_log.select(*LOG_COLUMNS)
-        .filter(F.col("score").isNotNull())
-        .repartition("contact_id")
-        .dropDuplicates(["contact_id", "log_id"])
-    )
+    log = once_per_key(score_log.select(*LOG_COLUMNS).filter(F.col("score").isNotNull()), "log_id")
     people = contact_labels(contacts, group_cols)
     return log.join(people, "contact_id", "inner").withColumn(
         "pred", predicted_class("score", threshold)

@@ -118,8 +118,8 @@ def row_weights_shifted(spark: SparkSession, data_dir: str, offset: float = 0.02
 
 def rescale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bike features divided by the power of ten bringing their largest magnitude into [1, 10)."""
-    bikes = once_per_key(read_table(spark, data_dir, "bike_hours"), "reading_id").select(
-        "reading_id", *BIKE_FEATURES
+    bikes = once_per_key(
+        read_table(spark, data_dir, "bike_hours").select("reading_id", *BIKE_FEATURES), "reading_id"
     )
     divisors = encode.power_of_ten_divisors(bikes, BIKE_FEATURES)
     return encode.rescale(bikes, BIKE_FEATURES, divisors)

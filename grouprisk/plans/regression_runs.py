@@ -49,9 +49,9 @@ def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def bike_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bike readings once per ``reading_id``, with no null among the used columns."""
-    bikes = once_per_key(read_table(spark, data_dir, "bike_hours"), "reading_id")
     used = ["reading_id", "season", "rented_bike_count", *BIKE_FEATURES]
-    return complete_rows(bikes.select(*used), used)
+    bikes = once_per_key(read_table(spark, data_dir, "bike_hours").select(*used), "reading_id")
+    return complete_rows(bikes, used)
 
 
 def document_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,12 +19,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def once_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Keep one row per key where copies of a row were delivered more than once.
 
-    The tables promise that rows sharing the key are identical, so which copy
-    survives does not matter. Spark runs this as a hash aggregate with a
-    map-side partial stage, so copies are removed before the shuffle.
+    The tables promise that rows sharing the key are identical copies, so
+    removing exact copies of the projected row leaves one row per key. That
+    runs as a hash aggregate keyed on the row, with a map-side partial
+    stage that drops copies before the shuffle; a per-key ``first()`` of
+    string columns would instead need a sort-based aggregate. Callers select
+    only the columns they use before calling this, which keeps the key of
+    the aggregate narrow. ``key`` documents which column the copies share.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not in the table")
+    return df.distinct()
 
 
 def distinct_contacts(contacts: DataFrame, columns: Sequence[str]) -> DataFrame:
