@@ -17,12 +17,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grouprisk.operators.logs import LOG_COLUMNS
 from grouprisk.session import fresh_dir
-from grouprisk.sources.tables import read_table
+from grouprisk.sources.tables import once_per_key, read_table
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ COLUMNS = [*LOG_COLUMNS, "logged_at"]
 
 def tag_log(score_log: DataFrame, contacts: DataFrame) -> DataFrame:
     """The log once per ``log_id`` with a ``reason`` column (``kept`` for clean rows)."""
-    messages = score_log.select(*COLUMNS).dropDuplicates(["log_id"])
+    messages = once_per_key(score_log.select(*COLUMNS), "log_id")
     known = contacts.select("contact_id").distinct().withColumn("__known", F.lit(True))
     checked = messages.join(known, "contact_id", "left")
     failed = (
@@ -44,13 +44,21 @@ def tag_log(score_log: DataFrame, contacts: DataFrame) -> DataFrame:
         .when(F.col("__known").isNull(), "unknown_contact")
     )
     tagged = checked.withColumn("__failed", failed)
-    first = Window.partitionBy("run_id", "round", "contact_id", "__failed").orderBy(
-        F.col("logged_at").asc_nulls_last(), "log_id"
+    # The kept message of each (run, round, contact) is found by an aggregate, which combines
+    # map-side however many messages one key has, and is matched back on the unique log_id.
+    earliest = F.struct(F.col("logged_at").isNull(), F.col("logged_at"), F.col("log_id"))
+    firsts = (
+        tagged.filter(F.col("__failed").isNull())
+        .groupBy("run_id", "round", "contact_id")
+        .agg(F.min_by("log_id", earliest).alias("log_id"))
+        .select("log_id", F.lit(True).alias("__first"))
     )
-    reason = F.when(F.col("__failed").isNotNull(), F.col("__failed")).when(
-        F.row_number().over(first) > 1, "duplicate"
-    ).otherwise(KEPT)
-    return tagged.withColumn("reason", reason).select(*COLUMNS, "reason")
+    reason = (
+        F.when(F.col("__failed").isNotNull(), F.col("__failed"))
+        .when(F.col("__first").isNull(), "duplicate")
+        .otherwise(KEPT)
+    )
+    return tagged.join(firsts, "log_id", "left").withColumn("reason", reason).select(*COLUMNS, "reason")
 
 
 def ingest(score_log: DataFrame, contacts: DataFrame, out_dir: str) -> dict[str, int]:
