@@ -13,9 +13,12 @@ Layout:
 - ``functions``: ``Column`` expressions for losses and model scores.
 - ``operators``: DataFrame-to-DataFrame steps (group dictionaries, encoders,
   splits, row weights, group metrics, running mixtures, Pareto frontiers).
-- ``learners``: weighted learners whose passes over the rows run on executors.
-- ``training``: the reweighting loops and the bound sweep.
-- ``plans``: end-to-end jobs over a folder of tables, one per report.
+- ``learners``: weighted learners whose passes over the rows run on executors
+  (least squares from moments, logistic regression by Newton passes, batch
+  perceptron, one-hidden-layer network).
+- ``training``: the reweighting loops (minimax, bounded, equal error).
+- ``plans``: end-to-end jobs over a folder of tables, one per report,
+  including the bound sweeps.
 - ``streaming``: continuously maintained reports over an arriving log.
 """
 
