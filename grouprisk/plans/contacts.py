@@ -146,10 +146,10 @@ def prepared_contacts(contacts: DataFrame) -> tuple[DataFrame, list[str], bool,
         *[F.col(c).cast("double") for c in NUMERIC_FEATURES],
         *[encode.indicator(c, lv) for _, c, lv in specs],
     )
-    rows = kept.select(
+    rows = encode.binarize_label(kept, "subscribed").select(
         F.col("contact_id").alias("row_id"),
         features.alias("features"),
-        (F.col("subscribed") == "yes").cast("double").alias("label"),
+        "label",
         "job",
         F.lit("train").alias("split"),
     )
