@@ -2,7 +2,8 @@
 
 Learners whose pass cannot be written as SQL aggregates (a network's
 backward pass, wide Hessians) hand a function ``block(z, y) -> vector`` to
-:func:`arrow_cell_sums`. Each task sums the vectors of its rows per cell,
+:func:`arrow_cell_sums`, which runs it over Arrow record batches
+(``mapInArrow``). Each task sums the vectors of its rows per cell,
 emits them in long form ``(cell, k, value)``, and a Spark aggregation merges
 the tasks, so the driver receives ``cells x width`` numbers whatever the
 row count.
@@ -15,51 +16,69 @@ from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 if TYPE_CHECKING:
     from grouprisk.learners.logistic import Design
 
 
-def design_matrix(part: pd.DataFrame, p: int, wide: bool) -> np.ndarray:
-    """``z = (1, standardised features)`` of a batch of design rows."""
+def _features(batch: pa.RecordBatch, p: int, wide: bool) -> np.ndarray:
+    """The standardised features of an Arrow batch as an ``n x (p - 1)`` float matrix."""
+    n = batch.num_rows
     if wide:
-        x = np.vstack(part["__z"].to_numpy()).astype(float)
-    else:
-        x = part[[f"__z{i}" for i in range(1, p)]].to_numpy(float)
-    return np.hstack([np.ones((len(part), 1)), x])
+        flat = pc.list_flatten(batch.column("__z")).to_numpy(zero_copy_only=False)
+        return flat.astype(float, copy=False).reshape(n, p - 1)
+    cols = [batch.column(f"__z{i}").to_numpy(zero_copy_only=False) for i in range(1, p)]
+    return np.column_stack(cols).astype(float, copy=False) if cols else np.empty((n, 0))
 
 
 def arrow_cell_sums(
     d: "Design", width: int, block: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> tuple[pd.DataFrame, np.ndarray]:
-    """Cells (sorted) and the ``cells x width`` sums of ``block`` over each cell's rows."""
+    """Cells (sorted) and the ``cells x width`` sums of ``block`` over each cell's rows.
+
+    ``block(z, y)`` gets ``z = (1, features)`` and the 0/1 labels of one cell's
+    rows in one batch. Batches arrive as Arrow record batches; list columns
+    are flattened into a matrix without a Python object per row.
+    """
     cell_cols, p, wide = d.cell_cols, d.p, d.wide
     key_fields = [d.frame.schema[c] for c in cell_cols]
     schema = T.StructType(
         [*key_fields, T.StructField("__k", T.IntegerType()), T.StructField("__v", T.DoubleType())]
     )
+    out_schema = to_arrow_schema(schema)
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict = {}
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            groups = pdf.groupby(list(cell_cols), dropna=False, sort=False) if cell_cols else [((), pdf)]
-            for key, part in groups:
-                z = design_matrix(part, p, wide)
-                y = part["__y"].to_numpy(float)
-                k = key if isinstance(key, tuple) else (key,)
-                acc[k] = acc.get(k, 0.0) + block(z, y)
+            x = _features(batch, p, wide)
+            z = np.hstack([np.ones((len(x), 1)), x])
+            y = batch.column("__y").to_numpy(zero_copy_only=False).astype(float, copy=False)
+            if cell_cols:
+                keys = pd.MultiIndex.from_arrays(
+                    [batch.column(c).to_pandas() for c in cell_cols]
+                ) if len(cell_cols) > 1 else pd.Index(batch.column(cell_cols[0]).to_pandas())
+                codes, uniques = pd.factorize(keys, use_na_sentinel=False)
+                for code, key in enumerate(uniques):
+                    rows = codes == code
+                    k = key if isinstance(key, tuple) else (key,)
+                    k = tuple(None if (v is not None and v != v) else v for v in k)
+                    acc[k] = acc.get(k, 0.0) + block(z[rows], y[rows])
+            else:
+                acc[()] = acc.get((), 0.0) + block(z, y)
         for k, vec in acc.items():
-            out = pd.DataFrame({"__k": np.arange(width, dtype="int32"), "__v": vec})
-            for c, v in zip(cell_cols, k):
-                out[c] = v
-            yield out[[*cell_cols, "__k", "__v"]]
+            columns = [pa.array([v] * width, type=f.type) for v, f in zip(k, out_schema)]
+            columns += [pa.array(np.arange(width, dtype="int32")), pa.array(np.asarray(vec, float))]
+            yield pa.RecordBatch.from_arrays(columns, schema=out_schema)
 
     summed = (
-        d.frame.mapInPandas(partial, schema)
+        d.frame.mapInArrow(partial, schema)
         .groupBy(*cell_cols, "__k")
         .agg(F.sum("__v").alias("__v"))
         .collect()
