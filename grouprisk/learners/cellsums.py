@@ -11,13 +11,14 @@ row count.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -36,17 +37,31 @@ def _features(batch: pa.RecordBatch, p: int, wide: bool) -> np.ndarray:
     return np.column_stack(cols).astype(float, copy=False) if cols else np.empty((n, 0))
 
 
-def arrow_cell_sums(
+def design_sums(
     d: "Design", width: int, block: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> tuple[pd.DataFrame, np.ndarray]:
+    """:func:`arrow_cell_sums` over a persisted learner design."""
+    return arrow_cell_sums(d.frame, d.cell_cols, d.p, d.wide, width, block)
+
+
+def arrow_cell_sums(
+    frame: DataFrame,
+    cell_cols: Sequence[str],
+    p: int,
+    wide: bool,
+    width: int,
+    block: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> tuple[pd.DataFrame, np.ndarray]:
     """Cells (sorted) and the ``cells x width`` sums of ``block`` over each cell's rows.
 
-    ``block(z, y)`` gets ``z = (1, features)`` and the 0/1 labels of one cell's
+    ``frame`` holds the cell columns, the label ``__y`` and the ``p - 1``
+    features, as one array column ``__z`` (``wide``) or as ``__z1..``.
+    ``block(z, y)`` gets ``z = (1, features)`` and the labels of one cell's
     rows in one batch. Batches arrive as Arrow record batches; list columns
     are flattened into a matrix without a Python object per row.
     """
-    cell_cols, p, wide = d.cell_cols, d.p, d.wide
-    key_fields = [d.frame.schema[c] for c in cell_cols]
+    cell_cols = list(cell_cols)
+    key_fields = [frame.schema[c] for c in cell_cols]
     schema = T.StructType(
         [*key_fields, T.StructField("__k", T.IntegerType()), T.StructField("__v", T.DoubleType())]
     )
@@ -78,7 +93,7 @@ def arrow_cell_sums(
             yield pa.RecordBatch.from_arrays(columns, schema=out_schema)
 
     summed = (
-        d.frame.mapInArrow(partial, schema)
+        frame.mapInArrow(partial, schema)
         .groupBy(*cell_cols, "__k")
         .agg(F.sum("__v").alias("__v"))
         .collect()

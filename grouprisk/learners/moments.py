@@ -21,14 +21,15 @@ Two passes over the rows are made:
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from grouprisk.learners.cellsums import arrow_cell_sums
 
 # Above this many features the per-cell sums are formed with NumPy per batch.
 WIDE_FEATURES = 24
@@ -137,52 +138,19 @@ def _arrow_sums(df, zcols, yc, cell_cols):
     width = p * p + p + 2
     base = df.select(
         *[F.col(c) for c in cell_cols],
-        F.array(*[z for z in zcols[1:]]).alias("__x"),
+        F.array(*[z for z in zcols[1:]]).alias("__z"),
         yc.alias("__y"),
     )
-    key_fields = [base.schema[c] for c in cell_cols]
-    schema = T.StructType(
-        [*key_fields, T.StructField("__k", T.IntegerType()), T.StructField("__v", T.DoubleType())]
-    )
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            groups = pdf.groupby(cell_cols, dropna=False, sort=False) if cell_cols else [((), pdf)]
-            for key, part in groups:
-                x = np.vstack(part["__x"].to_numpy()) if len(part) else np.zeros((0, p - 1))
-                z = np.hstack([np.ones((len(part), 1)), x.reshape(len(part), p - 1)])
-                y = part["__y"].to_numpy(dtype=float)
-                block = np.concatenate(
-                    [(z.T @ z).ravel(), z.T @ y, [y @ y, float(len(part))]]
-                )
-                k = key if isinstance(key, tuple) else (key,)
-                acc[k] = acc.get(k, 0.0) + block
-        for k, block in acc.items():
-            out = pd.DataFrame({"__k": np.arange(width, dtype="int32"), "__v": block})
-            for c, v in zip(cell_cols, k):
-                out[c] = v
-            yield out[[*cell_cols, "__k", "__v"]]
-
-    summed = (
-        base.mapInPandas(partial, schema)
-        .groupBy(*cell_cols, "__k")
-        .agg(F.sum("__v").alias("__v"))
-        .collect()
-    )
-    cells: dict = {}
-    for r in summed:
-        key = tuple(r[c] for c in cell_cols)
-        cells.setdefault(key, np.zeros(width))[r["__k"]] = r["__v"]
-    keys = sorted(cells, key=lambda t: tuple((v is None, str(v)) for v in t))
-    blocks = np.array([cells[k] for k in keys]).reshape(len(keys), width)
+    def block(z: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return np.concatenate([(z.T @ z).ravel(), z.T @ y, [y @ y, float(len(y))]])
+
+    cells, blocks = arrow_cell_sums(base, cell_cols, p, True, width, block)
     zz = blocks[:, : p * p].reshape(-1, p, p)
     zy = blocks[:, p * p : p * p + p]
     yy = blocks[:, p * p + p]
     n = blocks[:, p * p + p + 1]
-    return pd.DataFrame(keys, columns=cell_cols), n, zz, zy, yy
+    return cells, n, zz, zy, yy
 
 
 def solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:

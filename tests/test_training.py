@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from grouprisk.learners import moments
 from grouprisk.learners.moments import cell_moments, cell_sse, fit_weighted
 from grouprisk.plans import classifier_runs, regression_runs
 from grouprisk.training.classification import train_paired
@@ -100,7 +101,11 @@ def test_flagship_matches_expected_rows(spark, sf001):
     assert np.isclose(rows["final_weight"].sum(), 1.0)
 
 
-def test_moments_match_row_level_numpy(spark, sf001):
+@pytest.mark.parametrize("wide_from", [None, 0])
+def test_moments_match_row_level_numpy(spark, sf001, monkeypatch, wide_from):
+    if wide_from is not None:
+        # force the Arrow-batch path, which wide feature sets take
+        monkeypatch.setattr(moments, "WIDE_FEATURES", wide_from)
     rows = regression_runs.bike_rows(spark, sf001)
     pdf = rows.toPandas()
     m = cell_moments(rows, regression_runs.BIKE_FEATURES, "rented_bike_count", ["season"])
