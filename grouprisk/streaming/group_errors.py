@@ -15,6 +15,10 @@ files; contacts are a static table joined to every micro-batch.
   offsets and state, so any committed attempt of a batch is correct, and a
   half-written attempt (no commit record) is never read.
 - The current report is, per key, the row of the newest committed batch.
+- The contacts side of the join is re-evaluated in every micro-batch, so
+  a contact added later is matched by later batches. Its de-duplication is
+  a map-side hash aggregate. With frequent triggers over a large contacts
+  table, pass a persisted ``contacts`` frame to read it once.
 
 A stop and restart with the same checkpoint folder resumes from the last
 committed offsets; the final report equals the batch report over the whole
