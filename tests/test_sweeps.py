@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 import pandas as pd
 
 from grouprisk.plans import sweeps
@@ -65,3 +66,17 @@ def test_bound_sweep_rates_runs_equal_single_runs(spark, sf0001):
         pop = alone[alone["group"].isna()].set_index("round").sort_index()
         assert np.allclose(swept["pop_error"].to_numpy(), pop["mixture_error"].to_numpy())
     _check_frontier(out[out["final"]])
+
+
+def test_bound_sweep_false_negative_rates_on_odd_rows(spark, odd):
+    out = spark_rows(sweeps.bound_sweep_rates(spark, odd, rounds=3, num_gammas=2, error_type="FN"))
+    assert set(out["metric"]) == {"FN"}
+    assert sorted(out["j"].unique()) == [0, 1, 2]
+    assert (out.groupby("j")["round"].max() == 3).all()
+    assert out["worst_error"].between(0, 1).all() and out["pop_error"].between(0, 1).all()
+    _check_frontier(out[out["final"]])
+
+
+def test_bound_sweep_rejects_other_metrics(spark, sf0001):
+    with pytest.raises(ValueError):
+        sweeps.bound_sweep_rates(spark, sf0001, error_type="zero_one")
