@@ -133,17 +133,6 @@ def bound_sweep_frontier(
     return sweep_report(trajectories(history), low, high)
 
 
-def unweighted_worst_rate(rows: DataFrame, error_type: str) -> float:
-    """Largest race group false-positive (``'FP'``) or false-negative rate of the unweighted classifier.
-
-    A bounded run's first round gives every row weight ``1/N``, so its first
-    model is the unweighted classifier.
-    """
-    hist = train_paired_runs(rows, CENSUS_FEATURES, "income", "race", 1, "bounded", error_type, [1.0])
-    rate = "fp_rate" if error_type == "FP" else "fn_rate"
-    return float(hist[hist["group"].notna()][rate].max())
-
-
 def bound_sweep_rates(
     spark: SparkSession, data_dir: str, rounds: int = 20, num_gammas: int = 5, error_type: str = "FP"
 ) -> DataFrame:
@@ -155,13 +144,20 @@ def bound_sweep_rates(
     """
     if error_type not in ("FP", "FN"):
         raise ValueError("error_type must be 'FP' or 'FN'")
-    rows = census_rows(spark, data_dir)
-    high = unweighted_worst_rate(rows, error_type)
-    gammas = grid(0.0, high, num_gammas)
-    hist = train_paired_runs(rows, CENSUS_FEATURES, "income", "race", rounds, "bounded", error_type, gammas)
-    hist = hist[["run", "round", "group", "error"]].rename(columns={"run": "j"})
-    hist["gamma"] = [gammas[j] for j in hist["j"]]
+    rate = "fp_rate" if error_type == "FP" else "fn_rate"
+    chosen: dict = {}
+
+    def bounds_from_unweighted(first: pd.DataFrame) -> list[float]:
+        # every bounded run's first model is the unweighted classifier
+        chosen["high"] = float(first[rate].max())
+        return grid(0.0, chosen["high"], num_gammas)
+
+    hist = train_paired_runs(
+        census_rows(spark, data_dir), CENSUS_FEATURES, "income", "race", rounds, "bounded",
+        error_type, bounds_from_unweighted,
+    )
+    hist = hist[["run", "gamma", "round", "group", "error"]].rename(columns={"run": "j"})
     hist["run"], hist["split"], hist["metric"] = "bound", "train", error_type
     hist["group"] = hist["group"].map(lambda v: None if v is None or pd.isna(v) else str(v))
     history = result_frame(spark, hist, HISTORY_FIELDS)
-    return sweep_report(trajectories(history), 0.0, high)
+    return sweep_report(trajectories(history), 0.0, chosen["high"])
