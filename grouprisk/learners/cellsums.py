@@ -37,6 +37,20 @@ def _features(batch: pa.RecordBatch, p: int, wide: bool) -> np.ndarray:
     return np.column_stack(cols).astype(float, copy=False) if cols else np.empty((n, 0))
 
 
+def upper(m: np.ndarray) -> np.ndarray:
+    """The upper triangle (diagonal included) of a symmetric matrix, row by row."""
+    return m[np.triu_indices(m.shape[0])]
+
+
+def symmetric(packed: np.ndarray, p: int) -> np.ndarray:
+    """``... x p x p`` symmetric matrices from upper triangles packed by :func:`upper`."""
+    i, j = np.triu_indices(p)
+    out = np.zeros((*packed.shape[:-1], p, p))
+    out[..., i, j] = packed
+    out[..., j, i] = packed
+    return out
+
+
 def design_sums(
     d: "Design", width: int, block: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> tuple[pd.DataFrame, np.ndarray]:

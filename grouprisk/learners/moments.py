@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grouprisk.learners.cellsums import arrow_cell_sums
+from grouprisk.learners.cellsums import arrow_cell_sums, symmetric, upper
 
 # Above this many features the per-cell sums are formed with NumPy per batch.
 WIDE_FEATURES = 24
@@ -135,7 +135,8 @@ def _sql_sums(df, zcols, yc, cell_cols):
 
 def _arrow_sums(df, zcols, yc, cell_cols):
     p = len(zcols)
-    width = p * p + p + 2
+    tri = p * (p + 1) // 2
+    width = tri + p + 2
     base = df.select(
         *[F.col(c) for c in cell_cols],
         F.array(*[z for z in zcols[1:]]).alias("__z"),
@@ -143,13 +144,14 @@ def _arrow_sums(df, zcols, yc, cell_cols):
     )
 
     def block(z: np.ndarray, y: np.ndarray) -> np.ndarray:
-        return np.concatenate([(z.T @ z).ravel(), z.T @ y, [y @ y, float(len(y))]])
+        # z'z is symmetric: only its upper triangle leaves the task
+        return np.concatenate([upper(z.T @ z), z.T @ y, [y @ y, float(len(y))]])
 
     cells, blocks = arrow_cell_sums(base, cell_cols, p, True, width, block)
-    zz = blocks[:, : p * p].reshape(-1, p, p)
-    zy = blocks[:, p * p : p * p + p]
-    yy = blocks[:, p * p + p]
-    n = blocks[:, p * p + p + 1]
+    zz = symmetric(blocks[:, :tri], p)
+    zy = blocks[:, tri : tri + p]
+    yy = blocks[:, tri + p]
+    n = blocks[:, tri + p + 1]
     return cells, n, zz, zy, yy
 
 

@@ -129,3 +129,14 @@ def test_minimax_training_run_laws(spark, sf0001):
     # the mixture's loss after round 1 is round 1's loss
     first = hist[hist["round"] == 1]
     assert np.allclose(first["mixture_log_loss"], first["log_loss"])
+
+
+def test_symmetric_packing_round_trip():
+    from grouprisk.learners.cellsums import symmetric, upper
+
+    rng = np.random.default_rng(1)
+    a = rng.normal(size=(5, 5))
+    m = a + a.T
+    assert np.array_equal(symmetric(upper(m), 5), m)
+    stacked = np.stack([upper(m), upper(2 * m)])
+    assert np.array_equal(symmetric(stacked, 5)[1], 2 * m)
