@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from grouprisk.llm.textblocks import mix, row_blocks, text_bytes
 
 #: Bytes of an anchor. It must be shorter than the repeated strings.
-ANCHOR = 20
+ANCHOR = 32
 #: Text bytes for each bucket of anchors; buckets hold equal shares, whatever the corpus size.
-BUCKET_BYTES = 24 << 20
-#: Symbols of a shard, which is sorted by itself.
-SHARD = 1 << 16
+BUCKET_BYTES = 56 << 20
+#: Symbols of a shard, which is sorted by itself, and of the shards merged at once. These fit a
+#: core's cache. An anchor's texts are always merged together, even if they are more.
+SHARD, MERGED = 1 << 15, 1 << 17
 #: Windows handled at once, and the bits that hold their place.
 PIECE, PLACE_BITS = 1 << 20, 24
 
@@ -215,24 +216,29 @@ def transform_shard(symbols: np.ndarray, longest: int) -> tuple[np.ndarray, np.n
 def merge_shards(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave sorted shards from their Burrows-Wheeler transforms alone.
 
-    Returns, in merged order, the entry each suffix has in the joined shards, and the block it is
-    in. Suffixes share a block if their first ``depth`` symbols are equal.
+    Returns the suffixes that share their first ``depth`` symbols with another, in merged order: the
+    entry each has in the joined shards, and its block of equals. A suffix that is told apart from all others
+    leaves the merge, and with it those that would lead through it, which are as unlike.
     """
-    joined = np.concatenate(transforms)
-    sizes = np.array([len(t) for t in transforms])
-    kind = np.uint16 if len(sizes) < 1 << 16 else np.int64
-    shard = np.repeat(np.arange(len(sizes)).astype(kind), sizes)
-    entry, block = np.arange(len(joined)), np.zeros(len(joined), np.int64)
-    ends = shard[np.flatnonzero(joined == 0)]  # ends of strings keep the order of their shards
-    for _ in range(depth):
+    joined, before, begin = np.concatenate(transforms), [], 0
+    for transform in transforms:
+        # The k-th time that a symbol occurs in a transform leads to the k-th suffix that starts with it.
+        leads = np.empty(len(transform), np.int32)
+        leads[np.argsort(transform, kind="stable")] = np.arange(begin, begin + len(transform))
+        before.append(leads)
+        begin += len(transform)
+    leads = np.concatenate(before)
+    entry, block = np.arange(len(joined), dtype=np.int32), np.zeros(len(joined), np.int32)
+    for step in range(depth):
         symbols = joined[entry]
         order = np.argsort(symbols, kind="stable")
-        symbols, block, shard = symbols[order], block[order], shard[order]
-        shard[: len(ends)] = ends
-        block = np.cumsum(np.concatenate([[False], (symbols[1:] != symbols[:-1]) | (block[1:] != block[:-1])]))
-        # A shard's suffixes always follow each other in its own order.
-        entry = np.empty(len(joined), np.int64)
-        entry[np.argsort(shard, kind="stable")] = np.arange(len(joined))
+        symbols, block, entry = symbols[order], block[order], leads[entry[order]]
+        new = np.ones(len(entry) + 1, bool)
+        new[1:-1] = (block[1:] != block[:-1]) | (symbols[1:] != symbols[:-1])
+        block = np.cumsum(new[:-1], dtype=np.int32)
+        if step % 4 == 3 or step == depth - 1:
+            shared = ~(new[:-1] & new[1:])
+            entry, block = entry[shared], block[shared]
     return entry, block
 
 
@@ -282,7 +288,7 @@ def _merge(length: int):
         order = np.lexsort((stretches["start"], stretches["doc"]))
         first: dict[bytes, int] = {}
         repeated = stretches["known"] > 0
-        place = stretches[["doc", "start"]]
+        place = list(zip(stretches["doc"].tolist(), stretches["start"].tolist()))
         for k in order.tolist():  # whole stretches that are equal need no transform
             if not repeated[k] and place[first.setdefault(texts[k], k)] != place[k]:
                 repeated[k] = True
@@ -295,10 +301,12 @@ def _merge(length: int):
         sizes = np.cumsum([len(texts[k]) for k in rest])
         begin = 0
         while begin < len(rest):  # some anchors at a time, each with all of its texts
-            end = int(np.searchsorted(sizes, (sizes[begin - 1] if begin else 0) + (1 << 20), side="right"))
+            end = int(np.searchsorted(sizes, (sizes[begin - 1] if begin else 0) + MERGED, side="right"))
             end = int(np.searchsorted(own, own[min(max(end, begin + 1), len(rest)) - 1], side="right"))
             chosen = rest[begin:end]
             for k, marked in zip(chosen, repeated_windows([texts[k] for k in chosen], stretches[chosen], length)):
+                if not marked.any():
+                    continue
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], marked.view(np.int8), [0]])))
                 some = np.repeat(stretches[[k]], len(edges) // 2)
                 some["start"] += edges[::2]
