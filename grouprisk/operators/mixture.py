@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grouprisk.operators.sets import join_keys_null_safe
-
 
 def running_mean(
     df: DataFrame,
@@ -33,25 +31,23 @@ def running_mean(
     return df.withColumn(out, F.avg(value).over(frame))
 
 
-def error_trajectory(
-    population_mixture: DataFrame, group_mixture: DataFrame, keys: Sequence[str], group: str = "group"
-) -> DataFrame:
-    """Per keys and round: the mixture's population error and its worst group error.
+def error_trajectory(group_counts: DataFrame, keys: Sequence[str], group: str = "group") -> DataFrame:
+    """Per keys and round: the mixture's population error, its worst group error and the round's own worst.
 
-    ``population_mixture`` has ``keys, round, mixture_error``; ``group_mixture``
-    has ``keys, group, round, mixture_error``. The worst group at a round is
-    the one with the largest mixture error among groups with a value there,
-    ties to the smaller name by code point.
+    ``group_counts`` has ``keys, round, group, n, wrong``, one row per group of a round. Population errors are
+    sums of the same rows, so the scored rows are read once. The worst group at a round is the one with
+    the largest mixture error among groups with a value there, ties to the smaller name by code point.
     """
-    worst = group_mixture.groupBy(*keys, "round").agg(
-        F.max("mixture_error").alias("worst_mixture_error"),
-        F.min_by(group, F.struct(-F.col("mixture_error"), F.col(group))).alias("worst_group"),
-    )
-    pop = population_mixture.select(
-        *keys, "round", F.col("mixture_error").alias("pop_mixture_error")
+    errors = group_counts.withColumn("error", F.col("wrong") / F.col("n"))
+    worst = F.min_by(F.struct("mixture_error", F.col(group)), F.struct(-F.col("mixture_error"), F.col(group)))
+    rounds = running_mean(errors, [*keys, group]).groupBy(*keys, "round").agg(
+        (F.sum("wrong") / F.sum("n")).alias("pop_error"),
+        F.max("error").alias("worst_error"),
+        worst.alias("worst"),
     )
-    return join_keys_null_safe(pop, worst, [*keys, "round"], "left").select(
-        *keys, "round", "pop_mixture_error", "worst_mixture_error", "worst_group"
+    return running_mean(rounds, keys, "pop_error", out="pop_mixture_error").select(
+        *keys, "round", "pop_mixture_error", F.col("worst.mixture_error").alias("worst_mixture_error"),
+        F.col(f"worst.{group}").alias("worst_group"), "worst_error",
     )
 
 
@@ -89,27 +85,13 @@ def bound_grid(bounds: DataFrame, keys: Sequence[str], num_gammas: int = 5) -> D
     return grid.select(*keys, F.col("j").cast("int").alias("j"), gamma.alias("gamma"))
 
 
-def run_summary(
-    trajectory: DataFrame, round_group_errors: DataFrame, keys: Sequence[str], group: str = "group"
-) -> DataFrame:
+def run_summary(trajectory: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One line per run: rounds, final mixture errors, the worst group, round-1 worst error."""
     final = trajectory.groupBy(*keys).agg(
-        F.max("round").alias("rounds"),
+        F.max("round").cast("int").alias("rounds"),
         F.max_by("pop_mixture_error", "round").alias("final_pop_error"),
         F.max_by("worst_mixture_error", "round").alias("final_worst_error"),
         F.max_by("worst_group", "round").alias("worst_group"),
+        F.max(F.when(F.col("round") == 1, F.col("worst_error"))).alias("round1_worst_error"),
     )
-    first = (
-        round_group_errors.filter(F.col("round") == 1)
-        .groupBy(*keys)
-        .agg(F.max("error").alias("round1_worst_error"))
-    )
-    return final.join(first, list(keys), "left").select(
-        *keys,
-        F.col("rounds").cast("int").alias("rounds"),
-        "final_pop_error",
-        "final_worst_error",
-        "worst_group",
-        "round1_worst_error",
-        (F.col("round1_worst_error") - F.col("final_worst_error")).alias("improvement"),
-    )
+    return final.withColumn("improvement", F.col("round1_worst_error") - F.col("final_worst_error"))

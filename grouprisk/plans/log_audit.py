@@ -135,12 +135,14 @@ def mixture_population_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trajectory(s: DataFrame) -> DataFrame:
-    return mixture.error_trajectory(_population_mixture(s), _group_mixture(s), RUN_KEYS)
+    wrong = F.sum(L.zero_one_loss("y", "pred")).alias("wrong")
+    counts = s.groupBy(*ROUND_KEYS, "group").agg(F.count(F.lit(1)).alias("n"), wrong)
+    return mixture.error_trajectory(counts, RUN_KEYS)
 
 
 def error_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each round: the mixture's population error and worst group error."""
-    return _trajectory(scored(spark, data_dir))
+    return _trajectory(scored(spark, data_dir)).drop("worst_error")
 
 
 def feasible_bound_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +173,7 @@ def pareto_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(s: DataFrame) -> DataFrame:
-    return mixture.run_summary(_trajectory(s), _group_error(s), RUN_KEYS)
+    return mixture.run_summary(_trajectory(s), RUN_KEYS)
 
 
 def run_fairness_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,19 +108,19 @@ def minimax_history(
 
 
 def flagship_language_minimax(spark: SparkSession, data_dir: str, rounds: int = 50) -> DataFrame:
-    """Per language: first-round error, mixture error and final weight of a minimax run.
+    """Per language, unknown included: first-round error, mixture error and final weight of a minimax run.
 
     The model is least squares of document quality on the share of a-z
     characters, reweighting languages to lower the worst language's error.
     """
     m = cell_moments(document_rows(spark, data_dir), ["x"], "y", ["lang"])
     hist = add_mixture(train_least_squares(m, ["lang"], rounds))
-    groups = hist[hist["group"].notna()]
+    groups = hist[hist["group_type"].notna()]
     out = []
-    for lang, part in groups.groupby("group"):
+    for lang, part in groups.groupby("group", dropna=False):
         part = part.sort_values("round")
         out.append({
-            "lang": lang,
+            "lang": lang if isinstance(lang, str) else None,
             "round1_error": float(part["error"].iloc[0]),
             "mixture_error": float(part["mixture_error"].iloc[-1]),
             "final_weight": float(part["weight"].iloc[-1]),

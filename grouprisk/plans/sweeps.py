@@ -50,9 +50,15 @@ def trajectories(history: DataFrame) -> DataFrame:
     ``history`` has ``RUN_KEYS, round, group, error`` with the population's
     rows under a null ``group``.
     """
-    groups = mixture.running_mean(history.filter(F.col("group").isNotNull()), [*RUN_KEYS, "group"])
-    pop = mixture.running_mean(history.filter(F.col("group").isNull()), RUN_KEYS)
-    return mixture.error_trajectory(pop, groups, RUN_KEYS)
+    mixed = mixture.running_mean(history, [*RUN_KEYS, "group"])
+    is_group, error = F.col("group").isNotNull(), F.col("mixture_error")
+    worst = F.min_by(F.struct(error, "group"), F.when(is_group, F.struct(-error, F.col("group"))))
+    return mixed.groupBy(*RUN_KEYS, "round").agg(
+        F.max(F.when(~is_group, error)).alias("pop_mixture_error"), worst.alias("worst")
+    ).select(
+        *RUN_KEYS, "round", "pop_mixture_error", F.col("worst.mixture_error").alias("worst_mixture_error"),
+        F.col("worst.group").alias("worst_group"),
+    )
 
 
 def sweep_report(traj: DataFrame, gamma_low: float, gamma_high: float) -> DataFrame:

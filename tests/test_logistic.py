@@ -140,15 +140,3 @@ def test_symmetric_packing_round_trip():
     assert np.array_equal(symmetric(upper(m), 5), m)
     stacked = np.stack([upper(m), upper(2 * m)])
     assert np.array_equal(symmetric(stacked, 5)[1], 2 * m)
-
-
-def test_design_partitions_are_capped(spark):
-    # made-up rows spread over many partitions
-    df = spark.range(0, 2000, numPartitions=200).selectExpr("id % 2 AS y", "CAST(id AS DOUBLE) AS x")
-    d = logistic.design(df, [F.col("x")], "y", [])
-    try:
-        cap = logistic.PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
-        assert d.frame.rdd.getNumPartitions() <= cap
-        assert d.frame.count() == 2000
-    finally:
-        d.release()

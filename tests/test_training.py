@@ -101,6 +101,12 @@ def test_flagship_matches_expected_rows(spark, sf001):
     assert np.isclose(rows["final_weight"].sum(), 1.0)
 
 
+def test_flagship_keeps_documents_of_unknown_language(spark, odd):
+    rows = spark_rows(regression_runs.flagship_language_minimax(spark, odd))
+    assert len(rows) == 5 and rows["lang"].isna().sum() == 1
+    assert np.isclose(rows["final_weight"].sum(), 1.0)
+
+
 @pytest.mark.parametrize("wide_from", [None, 0])
 def test_moments_match_row_level_numpy(spark, sf001, monkeypatch, wide_from):
     if wide_from is not None:
