@@ -89,9 +89,15 @@ def block_stretches(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, leng
     return np.concatenate(found) if found else np.zeros(0, STRETCH)
 
 
-def _deal(stretches: np.ndarray, buckets: int, texts: list[bytes] | None = None) -> Iterator[pa.RecordBatch]:
-    """One row per bucket. Stretches whose answer is known go anywhere, so that none piles up."""
-    key = np.where(stretches["known"] > 0, mix(stretches["doc"].astype(np.uint64) + stretches["start"].astype(np.uint64)), stretches["tag"])
+def _deal(
+    stretches: np.ndarray, buckets: int, texts: list[bytes] | None = None, by_document: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """One row per bucket, which an anchor or else a document belongs to.
+
+    Stretches whose answer is known are dealt out by document too, so that no anchor piles them up.
+    """
+    known = (stretches["known"] > 0) | by_document
+    key = np.where(known, mix(stretches["doc"].astype(np.uint64)), stretches["tag"])
     bucket = (key >> np.uint64(20)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     bucket, stretches = bucket[order].astype(np.int64), stretches[order]
@@ -132,16 +138,16 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, byt
             yield out, codec.decompress(body, size, asbytes=True) if size else b""
 
 
-def _by_document(stretches: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per document with its stretches packed, in order."""
-    stretches = stretches[np.argsort(stretches["doc"], kind="stable")]
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document of a bucket, with its stretches packed in order."""
+    stretches = np.concatenate([np.zeros(0, STRETCH), *(s for s, _ in _gather(batches))])
+    stretches = stretches[np.lexsort((stretches["start"], stretches["doc"]))]
     cuts = np.flatnonzero(np.diff(stretches["doc"])) + 1
-    for first in range(0, len(cuts) + 1 if len(stretches) else 0, 20_000):
-        begin, end = np.r_[0, cuts][first : first + 20_000], np.r_[cuts, len(stretches)][first : first + 20_000]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(stretches["doc"][begin]), pa.array([stretches[a:b].tobytes() for a, b in zip(begin, end)], pa.binary())],
-            ["id", "part"],
-        )
+    begin, end = np.r_[0, cuts], np.r_[cuts, len(stretches)]
+    for first in range(0, len(begin) if len(stretches) else 0, 10_000):
+        some = slice(first, first + 10_000)
+        packed = [stretches[a:b].tobytes() for a, b in zip(begin[some], end[some])]
+        yield pa.RecordBatch.from_arrays([pa.array(stretches["doc"][begin[some]]), pa.array(packed, pa.binary())], ["of", "part"])
 
 
 def _find(length: int, buckets: int):
@@ -166,12 +172,16 @@ def _find(length: int, buckets: int):
     return find
 
 
-def _keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches of a bucket whose anchor occurs more than once."""
-    stretches = np.concatenate([np.zeros(0, STRETCH), *(s for s, _ in _gather(batches))])
-    _, own, counts = np.unique(stretches["tag"], return_inverse=True, return_counts=True)
-    repeated = (stretches["known"] > 0) | (counts[own] > 1)
-    yield from _by_document(stretches[repeated & (stretches["windows"] > 0)])
+def _keep_repeated(buckets: int):
+    """The stretches of a bucket whose anchor occurs more than once, dealt out by document."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stretches = np.concatenate([np.zeros(0, STRETCH), *(s for s, _ in _gather(batches))])
+        _, own, counts = np.unique(stretches["tag"], return_inverse=True, return_counts=True)
+        repeated = (stretches["known"] > 0) | (counts[own] > 1)
+        yield from _deal(stretches[repeated & (stretches["windows"] > 0)], buckets, by_document=True)
+
+    return keep
 
 
 def _cut(length: int, buckets: int):
@@ -179,10 +189,10 @@ def _cut(length: int, buckets: int):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = sorted(zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), batch.column("parts").to_pylist()), key=lambda r: r[0])
+            rows = sorted(zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), batch.column("part").to_pylist()), key=lambda r: r[0])
             found, texts, seen = [], [], {}
-            for doc, text, parts in rows:
-                own = np.sort(np.concatenate([np.frombuffer(p, STRETCH) for p in parts]), order="start")
+            for doc, text, part in rows:
+                own = np.frombuffer(part, STRETCH).copy()
                 own["known"] = 0
                 text = text.encode()
                 for k, (start, windows) in enumerate(zip(own["start"].tolist(), own["windows"].tolist())):
@@ -274,8 +284,8 @@ def repeated_windows(texts: list[bytes], places: np.ndarray, length: int, shard:
     return [marked[f : f + s - length] for f, s in zip(firsts, sizes)]
 
 
-def _merge(length: int):
-    """The repeated stretches of windows in a bucket, by document."""
+def _merge(length: int, buckets: int):
+    """The repeated stretches of windows in a bucket, dealt out by document."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, texts = [np.zeros(0, STRETCH)], []
@@ -313,7 +323,7 @@ def _merge(length: int):
                 some["windows"] = edges[1::2] - edges[::2]
                 out.append(some)
             begin = end
-        yield from _by_document(np.concatenate(out))
+        yield from _deal(np.concatenate(out), buckets, by_document=True)
 
     return merge
 
@@ -322,11 +332,11 @@ def _finish(length: int):
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, parts in zip(batch.column("text").to_pylist(), batch.column("parts").to_pylist()):
+            for text, part in zip(batch.column("text").to_pylist(), batch.column("part").to_pylist()):
                 text = text.encode()
                 spans: list[list[int]] = []
-                if parts:
-                    own = np.sort(np.concatenate([np.frombuffer(p, STRETCH) for p in parts]), order="start")
+                if part:
+                    own = np.frombuffer(part, STRETCH)
                     for start, windows in zip(own["start"].tolist(), own["windows"].tolist()):
                         end = min(start + windows + length - 1, len(text))
                         if start >= end:  # of a longer text with the same doc_id
@@ -370,14 +380,16 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     )
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
-    packed = "id long, part binary"
-    gathered = lambda parts: parts.groupBy("id").agg(F.collect_list("part").alias("parts"))
-
-    anchors = docs.mapInArrow(_find(length, buckets), _DEALT).repartitionById(buckets, F.col("bucket").cast("int"))
-    candidates = gathered(anchors.mapInArrow(_keep_repeated, packed))
-    dealt = docs.join(candidates, "id").mapInArrow(_cut(length, buckets), _DEALT).repartitionById(buckets, F.col("bucket").cast("int"))
-    repeats = gathered(dealt.mapInArrow(_merge(length), packed))
-    whole = docs.join(repeats, "id", "left").select(F.when(F.col("id") != lowest, F.col("id")).alias("doc_id"), "text", "parts")
+    meet = lambda dealt: dealt.repartitionById(buckets, F.col("bucket").cast("int"))
+    by_document = lambda dealt: meet(dealt).mapInArrow(_by_document, "of long, part binary")
+
+    anchors = meet(docs.mapInArrow(_find(length, buckets), _DEALT))
+    candidates = by_document(anchors.mapInArrow(_keep_repeated(buckets), _DEALT))
+    texts = docs.join(candidates, docs.id == candidates.of).select("id", "text", "part")
+    repeats = by_document(meet(texts.mapInArrow(_cut(length, buckets), _DEALT)).mapInArrow(_merge(length, buckets), _DEALT))
+    whole = docs.join(repeats, docs.id == repeats.of, "left").select(
+        F.when(F.col("id") != lowest, F.col("id")).alias("doc_id"), "text", "part"
+    )
     return whole.mapInArrow(
         _finish(length),
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start:long,end:long>>",
