@@ -58,13 +58,6 @@ class CellMoments:
     def total(self) -> int:
         return int(self.n.sum())
 
-    def select(self, mask: np.ndarray) -> "CellMoments":
-        """The moments of a subset of cells."""
-        return CellMoments(
-            self.cells[mask].reset_index(drop=True), self.n[mask], self.zz[mask], self.zy[mask],
-            self.yy[mask], self.features, self.kept, self.x_shift, self.y_shift, self.y_absmax,
-        )
-
 
 def _global_stats(df: DataFrame, features: Sequence[str], label: str) -> dict:
     aggs = []

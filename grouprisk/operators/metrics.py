@@ -54,15 +54,6 @@ def group_error_rates(
     )
 
 
-def class_counts(df: DataFrame, group: str, y: str = "y") -> DataFrame:
-    """Positives and negatives per group; a group lacking a class still appears."""
-    return df.groupBy(group).agg(
-        _count_if(F.col(y) == 1).alias("n_pos"),
-        _count_if(F.col(y) == 0).alias("n_neg"),
-        F.count(F.lit(1)).alias("n"),
-    )
-
-
 METRICS = ("zero_one", "fp_rate", "fn_rate", "log")
 
 

@@ -44,8 +44,8 @@ def tag_log(score_log: DataFrame, contacts: DataFrame) -> DataFrame:
         .when(F.col("__known").isNull(), "unknown_contact")
     )
     tagged = checked.withColumn("__failed", failed)
-    # The kept message of each (run, round, contact) is found by an aggregate, which combines
-    # map-side however many messages one key has, and is matched back on the unique log_id.
+    # The kept message of each (run, round, contact) is found by an aggregate, not by a window over
+    # all messages of a key, and is matched back on the unique log_id.
     earliest = F.struct(F.col("logged_at").isNull(), F.col("logged_at"), F.col("log_id"))
     firsts = (
         tagged.filter(F.col("__failed").isNull())
