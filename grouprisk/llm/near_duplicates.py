@@ -5,15 +5,16 @@ at a time, and a pair is dropped as soon as the posterior probability that its J
 similarity reaches the threshold falls below a tolerance. The rest is verified on the
 n-grams themselves. The pruning is that of BayesLSH (Satuluri and Parthasarathy, VLDB 2012).
 
-A band's documents are not paired with each other but with one centre each. The centre
-follows from one of several random orders, so documents that share many bands meet
-several centres, and the number of candidates grows with the documents, not with the
-square of a group.
+A band's documents are not paired with each other but with two centres: the one that shares
+most bands with others, such as the original of many edited copies, and a random one. Bands that
+still hold several classes take new centres, turn by turn, until a turn links nothing more. So
+the number of candidates grows with the documents, not with the square of a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from math import comb
 
 import numpy as np
@@ -28,7 +29,7 @@ from grouprisk.session import fresh_dir
 #: MinHash values of a signature, and how many of them make a band. At a similarity of 0.8 a
 #: pair shares no band in 1 of 300,000 cases.
 VALUES, BAND = 96, 4
-#: Random orders that pick a band's centre.
+#: Random orders that pick a band's second centre in each turn.
 ORDERS = 4
 #: Signature values compared before each decision, and the posterior that a pair must keep.
 STEP, TOLERANCE = 16, 1e-6
@@ -144,6 +145,25 @@ def _verify(threshold: float, words: int):
     return verify
 
 
+def _open_bands(members: DataFrame) -> DataFrame:
+    """The members (node, class_id, band) of bands that hold several classes, with the band's size ``n``."""
+    sizes = members.groupBy("band").agg(
+        F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.count("*").alias("n")
+    )
+    return members.join(sizes.where("low < high").select("band", "n"), "band")
+
+
+def _pair_with_centres(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each open band's two centres with its members of other classes."""
+    mates = members.groupBy("node").agg(F.sum("n").alias("mates"))
+    drawn = F.xxhash64(F.lit(turn), F.pmod("band", F.lit(ORDERS)), "node")
+    first = lambda rank: F.min(F.struct(rank.alias("rank"), F.col("node").alias("centre"), F.col("class_id").alias("of")))
+    centres = members.join(mates, "node").groupBy("band").agg(F.array(first(-F.col("mates")), first(drawn)).alias("centres"))
+    return members.join(centres.select("band", F.inline("centres")), "band").where("class_id <> of").select(
+        F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
+    ).distinct()
+
+
 def join_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
     """One row per row of ``docs``: doc_id, class_id and n_links.
 
@@ -169,25 +189,29 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> Dat
     bands = [
         F.xxhash64(F.lit(k), F.substring("signature", 4 * BAND * k + 1, 4 * BAND)) for k in range(VALUES // BAND)
     ]
-    members = texts.where("node is not null").select("node", F.explode(F.array(*bands)).alias("bucket"))
-    rank = F.xxhash64(F.pmod("bucket", F.lit(ORDERS)), "node")
-    centres = members.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node")).alias("first"), F.count("*").alias("n"))
-    centres = centres.where("n > 1").select("bucket", F.col("first.node").alias("centre"))
-    pairs = members.join(centres, "bucket").where("node <> centre").select(
-        F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
-    ).distinct()
-
+    members = texts.where("node is not null").select("node", F.explode(F.array(*bands)).alias("band"))
     signed = texts.select("node", "signature")
-    likely = pairs.join(signed.toDF("a", "sa"), "a").join(signed.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
-    likely.mapInArrow(_prune(threshold), "a long, b long").write.parquet(f"{path}/likely")
-    likely = spark.read.parquet(f"{path}/likely")
-    both = likely.join(docs.toDF("a", "ta"), "a").join(docs.toDF("b", "tb"), "b").select("a", "b", "ta", "tb")
-    both.mapInArrow(_verify(threshold, words), "a long, b long").distinct().write.parquet(f"{path}/links")
-    links = spark.read.parquet(f"{path}/links")
+    known = spark.createDataFrame([], "node long, component long")
+    for turn in count():
+        classed = members.join(known, "node", "left").select("node", F.coalesce("component", "node").alias("class_id"), "band")
+        _open_bands(classed).write.parquet(f"{path}/open/turn={turn}")
+        members = spark.read.parquet(f"{path}/open/turn={turn}")
+        pairs = _pair_with_centres(members, turn)
+        if turn:
+            pairs = pairs.join(spark.read.parquet(f"{path}/likely"), ["a", "b"], "left_anti")
+        likely = pairs.join(signed.toDF("a", "sa"), "a").join(signed.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
+        likely.mapInArrow(_prune(threshold), "a long, b long").write.parquet(f"{path}/likely/turn={turn}")
+        likely = spark.read.parquet(f"{path}/likely/turn={turn}")
+        both = likely.join(docs.toDF("a", "ta"), "a").join(docs.toDF("b", "tb"), "b").select("a", "b", "ta", "tb")
+        both.mapInArrow(_verify(threshold, words), "a long, b long").distinct().write.parquet(f"{path}/links/turn={turn}")
+        if spark.read.parquet(f"{path}/links/turn={turn}").isEmpty():
+            break
+        known = connected_components(spark.read.parquet(f"{path}/links").select("a", "b"))
+    links = spark.read.parquet(f"{path}/links").select("a", "b")
 
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    known = connected_components(links).join(ends, "node")
-    classes = texts.select("key", "node").join(known, "node", "left").select(
+    linked = known.join(ends, "node")
+    classes = texts.select("key", "node").join(linked, "node", "left").select(
         "key", F.coalesce("component", "node").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
     return sketches.select("doc_id", "key").join(classes, "key", "left").select(

@@ -253,6 +253,22 @@ def test_similar_documents_share_a_class(spark):
     assert near_duplicates.join_similar(documents(spark).limit(0)).count() == 0
 
 
+def test_copies_that_only_resemble_their_original_share_its_class(spark):
+    rng = random.Random(9)
+    rows = []
+    for _ in range(3):
+        original = [f"w{rng.randrange(5000)}" for _ in range(400)]
+        rows.append((len(rows), " ".join(original)))
+        for _ in range(80):  # alike to 0.82 with the original, and to 0.68 with each other
+            own = list(original)
+            for k in rng.sample(range(0, 400, 6), 8):
+                own[k] = f"edit{rng.random()}"
+            rows.append((len(rows), " ".join(own)))
+    found = by_id(near_duplicates.join_similar(documents(spark, rows)))
+    assert all(found[k].class_id == k // 81 * 81 for k in range(len(rows)))
+    assert all(found[k].n_links >= 80 for k in (0, 81, 162))
+
+
 def test_pruning_follows_the_posterior():
     from math import isclose
 
