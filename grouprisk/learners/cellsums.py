@@ -1,7 +1,7 @@
 """Per-cell sums of a NumPy function of the rows, computed per Arrow batch on the executors.
 
-Learners whose pass cannot be written as SQL aggregates (a network's
-backward pass, wide Hessians) hand a function ``block(z, y) -> vector`` to
+Learners that pass over the rows again and again (Newton steps, a network's
+backward pass) hand a function ``block(z, y) -> vector`` to
 :func:`arrow_cell_sums`, which runs it over Arrow record batches
 (``mapInArrow``). Each task sums the vectors of its rows per cell,
 emits them in long form ``(cell, k, value)``, and a Spark aggregation merges
@@ -27,14 +27,10 @@ if TYPE_CHECKING:
     from grouprisk.learners.logistic import Design
 
 
-def _features(batch: pa.RecordBatch, p: int, wide: bool) -> np.ndarray:
-    """The standardised features of an Arrow batch as an ``n x (p - 1)`` float matrix."""
-    n = batch.num_rows
-    if wide:
-        flat = pc.list_flatten(batch.column("__z")).to_numpy(zero_copy_only=False)
-        return flat.astype(float, copy=False).reshape(n, p - 1)
-    cols = [batch.column(f"__z{i}").to_numpy(zero_copy_only=False) for i in range(1, p)]
-    return np.column_stack(cols).astype(float, copy=False) if cols else np.empty((n, 0))
+def _features(batch: pa.RecordBatch, p: int) -> np.ndarray:
+    """The features of an Arrow batch as an ``n x (p - 1)`` float matrix."""
+    flat = pc.list_flatten(batch.column("__z")).to_numpy(zero_copy_only=False)
+    return flat.astype(float, copy=False).reshape(batch.num_rows, p - 1)
 
 
 def upper(m: np.ndarray) -> np.ndarray:
@@ -55,21 +51,20 @@ def design_sums(
     d: "Design", width: int, block: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> tuple[pd.DataFrame, np.ndarray]:
     """:func:`arrow_cell_sums` over a persisted learner design."""
-    return arrow_cell_sums(d.frame, d.cell_cols, d.p, d.wide, width, block)
+    return arrow_cell_sums(d.frame, d.cell_cols, d.p, width, block)
 
 
 def arrow_cell_sums(
     frame: DataFrame,
     cell_cols: Sequence[str],
     p: int,
-    wide: bool,
     width: int,
     block: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> tuple[pd.DataFrame, np.ndarray]:
     """Cells (sorted) and the ``cells x width`` sums of ``block`` over each cell's rows.
 
     ``frame`` holds the cell columns, the label ``__y`` and the ``p - 1``
-    features, as one array column ``__z`` (``wide``) or as ``__z1..``.
+    features in the array column ``__z``.
     ``block(z, y)`` gets ``z = (1, features)`` and the labels of one cell's
     rows in one batch. Batches arrive as Arrow record batches; list columns
     are flattened into a matrix without a Python object per row.
@@ -86,7 +81,7 @@ def arrow_cell_sums(
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x = _features(batch, p, wide)
+            x = _features(batch, p)
             z = np.hstack([np.ones((len(x), 1)), x])
             y = batch.column("__y").to_numpy(zero_copy_only=False).astype(float, copy=False)
             if cell_cols:

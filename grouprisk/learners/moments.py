@@ -140,7 +140,7 @@ def _arrow_sums(df, zcols, yc, cell_cols):
         # z'z is symmetric: only its upper triangle leaves the task
         return np.concatenate([upper(z.T @ z), z.T @ y, [y @ y, float(len(y))]])
 
-    cells, blocks = arrow_cell_sums(base, cell_cols, p, True, width, block)
+    cells, blocks = arrow_cell_sums(base, cell_cols, p, width, block)
     zz = symmetric(blocks[:, :tri], p)
     zy = blocks[:, tri : tri + p]
     yy = blocks[:, tri + p]

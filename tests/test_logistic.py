@@ -85,17 +85,16 @@ def test_cell_weights_equal_row_weights(spark):
     assert fit.sums.n.sum() == n
 
 
-def test_wide_design_uses_arrow_sums_and_agrees(spark):
-    # made-up wide rows: more features than the generated-code path takes
+def test_many_features_agree_with_dense_solve(spark):
+    # made-up rows
     rng = np.random.default_rng(3)
-    n, k = 300, logistic.WIDE_FEATURES + 2
+    n, k = 300, 26
     x = rng.normal(size=(n, k))
     y = (rng.random(n) < 1 / (1 + np.exp(-(x[:, 0] - x[:, 1])))).astype(float)
     pdf = pd.DataFrame({f"x{i}": x[:, i] for i in range(k)})
     pdf["y"] = y
     df = spark.createDataFrame(pdf)
     d = logistic.design(df, [F.col(f"x{i}") for i in range(k)], "y", [])
-    assert d.wide
     try:
         fit = logistic.newton(d, lambda cells: np.ones(len(cells)), c=1.0)
     finally:
@@ -128,7 +127,7 @@ def test_minimax_training_run_laws(spark, sf0001):
     assert (pop["n"] == sizes).all()
     # the mixture's loss after round 1 is round 1's loss
     first = hist[hist["round"] == 1]
-    assert np.allclose(first["mixture_log_loss"], first["log_loss"])
+    assert np.allclose(first["mixture_error"], first["log_loss"])
 
 
 def test_symmetric_packing_round_trip():
