@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grouprisk.llm.textblocks import byte_class, mix, row_blocks, runs, text_bytes
+from grouprisk.llm.textblocks import byte_class, mix, row_blocks, run_hashes, runs, text_bytes
 
 #: Buckets that letter groups are hashed to, for each language.
 BUCKETS = 1 << 16
@@ -195,11 +195,13 @@ def label_block(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) ->
     out: list[tuple] = [(UNKNOWN, 0.0, [])] * (len(offsets) - 1)
     if not len(starts) or not model.languages:
         return out
-    codes, firsts = _group_codes(data, starts, ends)
+    # a block repeats most of its words, so each is scored once
+    _, first, word = np.unique(run_hashes(_LOWER[data], starts, ends), return_index=True, return_inverse=True)
+    codes, firsts = _group_codes(data, starts[first], ends[first])
     letters = model.scores[codes[:, 0]]
     for k in range(1, codes.shape[1]):
         letters += model.scores[codes[:, k]]
-    scores = np.add.reduceat(letters, firsts, axis=0).astype(np.float64)
+    scores = np.add.reduceat(letters, firsts, axis=0).astype(np.float64)[word]
     uses = model.uses[script]
     uses |= ~uses.any(1, keepdims=True)  # a script nobody uses says nothing
     scores[~uses] -= 1e3
@@ -234,7 +236,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             found: list[tuple] = []
-            for first, end in row_blocks(offsets, 1 << 19):
+            for first, end in row_blocks(offsets):
                 found += label_block(
                     shared.value, data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
                 )
