@@ -7,8 +7,11 @@ n-grams themselves. The pruning is that of BayesLSH (Satuluri and Parthasarathy,
 
 A band's documents are not paired with each other but with two centres: the one that shares
 most bands with others, such as the original of many edited copies, and a random one. Bands that
-still hold several classes take new centres, turn by turn, until a turn links nothing more. So
-the number of candidates grows with the documents, not with the square of a group.
+still hold several classes take new centres, turn by turn, until a turn links nothing more.
+
+Texts that are no centre can still be alike. So the bands that are left with several classes are then
+compared in full, block against block. A pair of blocks is one
+task's work and gives one row per text, however many pairs are alike.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ VALUES, BAND = 96, 4
 ORDERS = 4
 #: Signature values compared before each decision, and the posterior that a pair must keep.
 STEP, TOLERANCE = 16, 1e-6
+#: Texts in a block of the full comparison and their shingles, at most about, and the shingles counted at once.
+BLOCK_TEXTS, BLOCK_SHINGLES, COLUMNS = 1024, 1 << 22, 2048
 
 _RANDOM = np.random.default_rng(20240)
 _FACTORS = _RANDOM.integers(0, 1 << 32, VALUES, np.uint32) | np.uint32(1)
@@ -101,15 +106,17 @@ def _sketch(words: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            keys, values = [], []
+            keys, values, sizes = [], [], []
             for first, end in row_blocks(offsets):
                 own = data[offsets[first] : offsets[end]]
-                k, v = signatures(*shingles(own, offsets[first : end + 1] - offsets[first], words))
+                hashes, bounds = shingles(own, offsets[first : end + 1] - offsets[first], words)
+                k, v = signatures(hashes, bounds)
                 keys += k
                 values += v
+                sizes += np.diff(bounds).tolist()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(keys, pa.binary()), pa.array(values, pa.binary())],
-                ["doc_id", "key", "signature"],
+                [batch.column("doc_id"), pa.array(keys, pa.binary()), pa.array(values, pa.binary()), pa.array(sizes, pa.int64())],
+                ["doc_id", "key", "signature", "size"],
             )
 
     return sketch
@@ -126,18 +133,19 @@ def _prune(threshold: float):
     return prune
 
 
-def _verify(threshold: float, words: int):
-    def sets(column: pa.Array) -> list[np.ndarray]:
-        hashes, bounds = shingles(*text_bytes(column), words)
-        return [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
+def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
+    hashes, bounds = shingles(*text_bytes(column), words)
+    return [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
+
 
+def _verify(threshold: float, words: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, offsets = text_bytes(batch.column("ta"))
             for first, end in row_blocks(offsets):
                 part = batch.slice(first, end - first)
                 alike = []
-                for x, y in zip(sets(part.column("ta")), sets(part.column("tb"))):
+                for x, y in zip(shingle_sets(part.column("ta"), words), shingle_sets(part.column("tb"), words)):
                     common = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
                     alike.append(common >= threshold * (len(x) + len(y) - common) - 1e-9)
                 yield part.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
@@ -145,8 +153,66 @@ def _verify(threshold: float, words: int):
     return verify
 
 
+def similar_sets(sets: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Which pairs of sets have at least this Jaccard similarity, as a square table."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count > 1
+    kept = np.flatnonzero(shared[column])
+    owner, column = np.repeat(np.arange(len(sets)), sizes)[kept], (np.cumsum(shared) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common, width = np.zeros((len(sets), len(sets))), min(COLUMNS, int(shared.sum()))
+    for first in range(0, int(shared.sum()), COLUMNS):
+        a, b = np.searchsorted(column, (first, first + width))
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[owner[a:b], column[a:b] - first] = 1
+        common += holds @ holds.T
+    return common >= threshold * (sizes[:, None] + sizes - common) - 1e-9
+
+
+def _compare_blocks(threshold: float, words: int):
+    def compare(pair: pa.Table) -> pa.Table:
+        texts = {}
+        for batch in pair.to_batches():
+            _, offsets = text_bytes(batch.column("text"))
+            nodes, blocks = batch.column("node").to_pylist(), batch.column("block").to_pylist()
+            for first, end in row_blocks(offsets):
+                sets = shingle_sets(batch.column("text").slice(first, end - first), words)
+                texts |= {(n, s.tobytes()): (n, b, s) for n, b, s in zip(nodes[first:end], blocks[first:end], sets)}
+        nodes, blocks, sets = zip(*texts.values())
+        node, block = np.array(nodes, np.int64), np.array(blocks, np.int64)
+        alike = similar_sets(list(sets), threshold) & (node[:, None] != node)
+        if block.min() != block.max():  # pairs within a block are another task's
+            alike &= block[:, None] != block
+        least, before = node, None
+        while before is None or (least != before).any():
+            before = least
+            least = np.minimum(least, np.where(alike, least, np.iinfo(np.int64).max).min(1))
+        return pa.table({"node": node, "least": least, "n_links": alike.sum(1)})
+
+    return compare
+
+
+def _compare_groups(groups: DataFrame, docs: DataFrame, threshold: float, words: int) -> DataFrame:
+    """Compare all texts of each group (node, size, part) with each other.
+
+    Returns rows of node, least and n_links, one for each pair of blocks that a text is in: the smallest
+    node that links lead to, and the number of links, both within the pair.
+    """
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks")
+    dealt = groups.join(groups.groupBy("part").agg(blocks), "part").select(
+        "node", "part", F.pmod(F.xxhash64("node"), "blocks").alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"),
+    )
+    pairs = dealt.select("node", "part", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return pairs.join(docs.toDF("node", "text"), "node").groupBy("part", "low", "high").applyInArrow(
+        _compare_blocks(threshold, words), "node long, least long, n_links long"
+    )
+
+
 def _open_bands(members: DataFrame) -> DataFrame:
-    """The members (node, class_id, band) of bands that hold several classes, with the band's size ``n``."""
+    """The members (node, size, class_id, band) of bands that hold several classes, with the band's size ``n``."""
     sizes = members.groupBy("band").agg(
         F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.count("*").alias("n")
     )
@@ -178,10 +244,10 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> Dat
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     path = fresh_dir(spark, "near_duplicates")
-    docs.mapInArrow(_sketch(words), "doc_id long, key binary, signature binary").write.parquet(f"{path}/sketches")
+    docs.mapInArrow(_sketch(words), "doc_id long, key binary, signature binary, size long").write.parquet(f"{path}/sketches")
     sketches = spark.read.parquet(f"{path}/sketches")
     texts = sketches.where("signature is not null").groupBy("key").agg(
-        F.min("doc_id").alias("node"), F.first("signature").alias("signature")
+        F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("size").alias("size")
     )
     texts.write.parquet(f"{path}/texts")
     texts = spark.read.parquet(f"{path}/texts")
@@ -189,11 +255,13 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> Dat
     bands = [
         F.xxhash64(F.lit(k), F.substring("signature", 4 * BAND * k + 1, 4 * BAND)) for k in range(VALUES // BAND)
     ]
-    members = texts.where("node is not null").select("node", F.explode(F.array(*bands)).alias("band"))
+    members = texts.where("node is not null").select("node", "size", F.explode(F.array(*bands)).alias("band"))
     signed = texts.select("node", "signature")
     known = spark.createDataFrame([], "node long, component long")
     for turn in count():
-        classed = members.join(known, "node", "left").select("node", F.coalesce("component", "node").alias("class_id"), "band")
+        classed = members.join(known, "node", "left").select(
+            "node", "size", F.coalesce("component", "node").alias("class_id"), "band"
+        )
         _open_bands(classed).write.parquet(f"{path}/open/turn={turn}")
         members = spark.read.parquet(f"{path}/open/turn={turn}")
         pairs = _pair_with_centres(members, turn)
@@ -207,8 +275,16 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> Dat
         if spark.read.parquet(f"{path}/links/turn={turn}").isEmpty():
             break
         known = connected_components(spark.read.parquet(f"{path}/links").select("a", "b"))
-    links = spark.read.parquet(f"{path}/links").select("a", "b")
 
+    # a centre has met all members of its band, so only bands of three texts or more can hide a link
+    left = members.where("n > 2").select("node", "size", F.col("band").alias("part"))
+    compared = left.select("node").distinct()
+    docs.join(compared.toDF("doc_id"), "doc_id", "left_semi").distinct().write.parquet(f"{path}/compared")
+    docs = spark.read.parquet(f"{path}/compared")
+    ties = _compare_groups(left, docs, threshold, words).where("least < node").select(F.col("least").alias("a"), F.col("node").alias("b"))
+    ties.distinct().write.parquet(f"{path}/ties")
+    links = spark.read.parquet(f"{path}/links").select("a", "b").union(spark.read.parquet(f"{path}/ties")).distinct()
+    known = connected_components(links)
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     linked = known.join(ends, "node")
     classes = texts.select("key", "node").join(linked, "node", "left").select(

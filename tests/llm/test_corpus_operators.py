@@ -269,6 +269,22 @@ def test_copies_that_only_resemble_their_original_share_its_class(spark):
     assert all(found[k].n_links >= 80 for k in (0, 81, 162))
 
 
+def test_similar_pairs_within_a_common_template_are_linked(spark):
+    rng = random.Random(10)
+    template, rows = [f"t{k}" for k in range(600)], []
+    for _ in range(600):  # made-up pairs alike to 0.85 or more, and to less than 0.8 with all others
+        own = list(template)
+        for k in rng.sample(range(0, 600, 6), 7):
+            own[k] = f"edit{rng.random()}"
+        for _ in range(2):
+            copy = list(own)
+            for k in rng.sample(range(3, 600, 6), 5):
+                copy[k] = f"edit{rng.random()}"
+            rows.append((len(rows), " ".join(copy)))
+    found = by_id(near_duplicates.join_similar(documents(spark, rows)))
+    assert [(found[k].class_id, found[k].n_links) for k in range(len(rows))] == [(k // 2 * 2, 1) for k in range(len(rows))]
+
+
 def test_pruning_follows_the_posterior():
     from math import isclose
 
