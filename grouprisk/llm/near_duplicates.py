@@ -10,7 +10,7 @@ most bands with others, such as the original of many edited copies, and a random
 still hold several classes take new centres, turn by turn, until a turn links nothing more.
 
 Texts that are no centre can still be alike. So the bands that are left with several classes are then
-compared in full, block against block. A pair of blocks is one
+compared in full, block against block, and so is every class, to count its links. A pair of blocks is one
 task's work and gives one row per text, however many pairs are alike.
 """
 
@@ -235,8 +235,7 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> Dat
 
     Documents are linked if the Jaccard similarity of their sets of ``words`` consecutive lower-cased
     words is at least ``threshold``. ``class_id`` is the smallest doc_id that a document is linked to
-    over any number of links. ``n_links`` counts the verified links of its text to different texts; in a
-    large class these are links to the centres of its bands, not to every member.
+    over any number of links. ``n_links`` counts the links of its text to different texts.
 
     Null, empty and wordless texts are linked to nothing. Texts with the same words are one text for
     this purpose. A row with a null doc_id takes the class of its equals, or null.
@@ -278,14 +277,14 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> Dat
 
     # a centre has met all members of its band, so only bands of three texts or more can hide a link
     left = members.where("n > 2").select("node", "size", F.col("band").alias("part"))
-    compared = left.select("node").distinct()
+    compared = left.select("node").union(known.select("node")).distinct()
     docs.join(compared.toDF("doc_id"), "doc_id", "left_semi").distinct().write.parquet(f"{path}/compared")
     docs = spark.read.parquet(f"{path}/compared")
     ties = _compare_groups(left, docs, threshold, words).where("least < node").select(F.col("least").alias("a"), F.col("node").alias("b"))
     ties.distinct().write.parquet(f"{path}/ties")
-    links = spark.read.parquet(f"{path}/links").select("a", "b").union(spark.read.parquet(f"{path}/ties")).distinct()
-    known = connected_components(links)
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    known = connected_components(spark.read.parquet(f"{path}/links").select("a", "b").union(spark.read.parquet(f"{path}/ties")))
+    alike = texts.join(known, "node").select("node", "size", F.col("component").alias("part"))
+    ends = _compare_groups(alike, docs, threshold, words).groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = known.join(ends, "node")
     classes = texts.select("key", "node").join(linked, "node", "left").select(
         "key", F.coalesce("component", "node").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")

@@ -285,6 +285,18 @@ def test_similar_pairs_within_a_common_template_are_linked(spark):
     assert [(found[k].class_id, found[k].n_links) for k in range(len(rows))] == [(k // 2 * 2, 1) for k in range(len(rows))]
 
 
+@pytest.mark.parametrize("block", [1024, 50])
+def test_links_are_counted_within_a_class(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    rng = random.Random(11)
+    original, rows = [f"w{k}" for k in range(400)], []
+    for k in range(300):  # made-up copies with one changed word each, so all are alike
+        rows.append((k, " ".join([*original[:k], f"edit{rng.random()}", *original[k + 1 :]])))
+    rows += [(5, rows[5][1]), (300, rows[7][1])]  # delivered twice, and a copy
+    found = near_duplicates.join_similar(documents(spark, rows)).collect()
+    assert len(found) == 302 and {(r.class_id, r.n_links) for r in found} == {(0, 299)}
+
+
 def test_pruning_follows_the_posterior():
     from math import isclose
 
