@@ -85,7 +85,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """Digests of all conversations as formatted for training, read back from the formatted text."""
-    return chat_format.summarise_conversations(chat_format.format_turns(conversations))
+    return chat_format.summarise_conversations(chat_format.format_turns(conversations, context=0))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -195,6 +195,16 @@ def test_templates_that_rewrite_history_are_found(spark):
     assert [r.rewrites for r in chat_format.format_turns(turns, last_only).orderBy("turn").collect()] == [False, True, True]
 
 
+def test_templates_see_the_whole_conversation(spark):
+    turns = spark.createDataFrame([(1, k, "user", f"t{k}") for k in range(40)], "conv_id long, turn long, role string, text string")
+    numbered = lambda messages: "".join(f"{k}:{t} " for k, (_, t) in enumerate(messages))
+    assert [r.piece for r in chat_format.format_turns(turns, numbered).orderBy("turn").collect()] == [f"{k}:t{k} " for k in range(40)]
+    shortened = lambda messages: "".join("-" if k < len(messages) - 30 else t for k, (_, t) in enumerate(messages))
+    assert [r.rewrites for r in chat_format.format_turns(turns, shortened).orderBy("turn").collect()] == [k >= 30 for k in range(40)]
+    whole, alone = (chat_format.format_turns(turns, context=c).orderBy("turn").collect() for c in (None, 0))
+    assert whole == alone
+
+
 def test_mixture_meets_its_targets(spark):
     rng = random.Random(6)
     rows = [(k, sentence(rng, rng.randrange(1, 60)), None, None if k % 7 == 0 else "abcdef"[k % 11 % 6], 0, "", 0) for k in range(3000)]
