@@ -166,13 +166,14 @@ def learn_languages(labelled: DataFrame, per_language: int = TRAINING_DOCS) -> L
 def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
     """The label of each word on the best path; ``scores`` has words by languages.
 
-    One language for all words is the best path if no run of words gains more than the penalty
-    under any other; only other texts need the full dynamic programme.
+    One language for all words is the best path if no run of words gains more than half the penalty
+    under any other, since a path with n changes has at most n + 1 such runs. Only other texts need
+    the full dynamic programme.
     """
     best = int(scores.sum(0).argmax())
     gains = np.cumsum(scores - scores[:, [best]], axis=0)
     lowest = np.minimum.accumulate(np.vstack([np.zeros((1, scores.shape[1])), gains[:-1]]), axis=0)
-    if (gains - lowest).max() <= penalty:
+    if (gains - lowest).max() <= penalty / 2:
         return np.full(len(scores), best)
     back = np.empty(scores.shape, np.int8 if scores.shape[1] < 128 else np.int32)
     stay, total = np.arange(scores.shape[1]), np.zeros(scores.shape[1])

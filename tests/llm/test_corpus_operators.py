@@ -165,6 +165,8 @@ def test_best_path_is_the_best_of_all_paths():
         scores = rng.normal(0, 3, (6, 3))
         value = lambda p: scores[np.arange(6), list(p)].sum() - 2.0 * np.count_nonzero(np.diff(p))
         assert value(language_id.best_path(scores, 2.0)) == pytest.approx(max(map(value, product(range(3), repeat=6))))
+    two_runs = np.array([[10.0, -50, 0], [-50, 10, 0]])  # neither gains more than the penalty alone
+    assert language_id.best_path(two_runs, 12.0).tolist() == [0, 1]
 
 
 def test_conversations_round_trip(spark):
