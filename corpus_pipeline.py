@@ -20,32 +20,51 @@ from grouprisk.sources.tables import read_table
 MAIN_LANGUAGE_SHARE = 0.5
 
 
-def _rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``chosen``."""
-    return docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, ``row_key``; written, so that every reader sees the same."""
+    path = fresh_dir(docs.sparkSession, "keyed")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The same rows with their key for a doc_id, which may be null or shared."""
+    return keyed.withColumn("doc_id", F.col("row_key")).drop("row_key")
+
+
+def _rows_of(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose key is a doc_id of ``chosen``, without the key."""
+    return keyed.join(chosen.select(F.col("doc_id").alias("row_key")), "row_key", "left_semi").drop("row_key")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those in which no language prevails."""
-    found = label_languages(docs, learn_languages(docs))
-    return _rows_of(docs, found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MAIN_LANGUAGE_SHARE)))
+    keyed = _keyed(docs)
+    found = label_languages(_by_key(keyed), learn_languages(docs))
+    return _rows_of(keyed, found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MAIN_LANGUAGE_SHARE)))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each class of near-identical ones."""
-    return _rows_of(docs, join_similar(docs).where("doc_id = class_id"))
+    """Keep one row of each class of near-identical documents, that with the smallest doc_id."""
+    keyed = _keyed(docs)
+    classes = join_similar(_by_key(keyed)).select(F.col("doc_id").alias("row_key"), "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = classes.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("class_id").agg(F.min(order).alias("least"))
+    return _rows_of(keyed, kept.select(F.col("least.row_key").alias("doc_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return _rows_of(docs, found.where(F.size("items") == 0))
+    keyed = _keyed(docs)
+    found = find_contamination(_by_key(keyed), read_table(spark, data_dir, "benchmark"))
+    return _rows_of(keyed, found.where(F.size("items") == 0))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source has its share of the words."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies").distinct()
-    repeated = docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    keyed = _keyed(docs)
+    copies = mix_sources(keyed, keep=("row_key",)).where("copies > 0").select("row_key", "copies")
+    repeated = keyed.join(copies, "row_key").withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     return repeated.select(docs.columns)
 
 
@@ -67,7 +86,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages in order, from the table ``documents`` of ``data_dir``.
 
     Each stage's result is written to the shared folder, so that a lost executor costs a part of one
-    stage only. Documents with a null doc_id leave at the first stage. The last stage adds ``shard``.
+    stage only. Rows may lack a doc_id or share one. The last stage adds ``shard``.
     """
     docs = read_table(spark, data_dir, "documents")
     for _, stage in STAGES:

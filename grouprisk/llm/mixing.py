@@ -109,20 +109,20 @@ def _settle(rounded: DataFrame) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, seed: int = 0
+    docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, seed: int = 0, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per row of ``docs``: doc_id, source, size, source_size, target, rate, copies, taken.
 
     ``copies`` is the rate of the document's source, rounded up or down by a hash of the document, so
     reruns agree. ``taken`` is copies times size. Per source its sum differs from the target by less than a
     document. Null and empty texts have size 0; a null source is a source of its own. Rows alike in
-    id and text are rounded alike.
+    id and text are rounded alike. The columns of ``docs`` named in ``keep`` follow.
     """
     spark = docs.sparkSession
     draw = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
     path = fresh_dir(spark, "mixing")  # sizes are read several times, texts once
     docs.select(
-        "doc_id", "source", size_in_words(F.col("text")).alias("size"), draw.alias("draw"), F.pmod(draw, F.lit(BINS)).alias("bin")
+        "doc_id", "source", size_in_words(F.col("text")).alias("size"), draw.alias("draw"), F.pmod(draw, F.lit(BINS)).alias("bin"), *keep
     ).write.parquet(path)
     sized = spark.read.parquet(path)
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -132,5 +132,5 @@ def mix_sources(
     settled = _settle(_round_to_copies(sized, rates.withColumn("extra", extra)))
     return settled.select(
         "doc_id", "source", "size", "source_size", "target", "rate",
-        F.col("settled").alias("copies"), (F.col("settled") * F.col("size")).alias("taken"),
+        F.col("settled").alias("copies"), (F.col("settled") * F.col("size")).alias("taken"), *keep,
     )
