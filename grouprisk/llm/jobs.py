@@ -16,6 +16,7 @@ from grouprisk.llm.exact_copies import find_copies
 from grouprisk.llm.language_id import fold, label_languages, learn_languages
 from grouprisk.llm.mixing import mix_sources
 from grouprisk.llm.near_duplicates import join_similar
+from grouprisk.llm.piece_encoding import decode_ids, encode_texts
 from grouprisk.llm.quality_resampling import resample
 from grouprisk.llm.repeated_text import find_repeats
 from grouprisk.llm.sharding import assign_shards
@@ -25,6 +26,7 @@ from grouprisk.sources.tables import read_table
 #: Shards of the training corpus.
 SHARDS = tuple(f"shard-{k:04d}" for k in range(1024))
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +103,17 @@ def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are copies of another but for whitespace."""
     return find_copies(documents(spark, data_dir))
+
+
+def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to.
+
+    The model's folder defaults to the variable TOKENIZER_DIR.
+    """
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    return decode_ids(encode_texts(documents(spark, data_dir), model), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

@@ -89,3 +89,28 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts, ends = runs(WORD_BYTES[data], offsets)
     hashes = run_hashes(LOWER[data], starts, ends)
     return hashes, np.searchsorted(starts, offsets)
+
+
+def byte_slices(data: np.ndarray, inside: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Byte ranges of about ``limit`` bytes that end at a byte outside the class ``inside``, or with the data.
+
+    Unlike ``row_blocks`` this also cuts long rows, but never a word of ``inside`` bytes.
+    """
+    start = 0
+    while start < len(data):
+        end = start + limit
+        while end < len(data):
+            gaps = np.flatnonzero(~inside[data[end : end + 4096]])
+            if len(gaps):
+                end += int(gaps[0])
+                break
+            end += 4096
+        end = min(end, len(data))
+        yield start, end
+        start = end
+
+
+def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The concatenated runs ``values[start : start + length]``."""
+    firsts = np.cumsum(lengths) - lengths
+    return values[np.arange(int(lengths.sum())) + np.repeat(starts - firsts, lengths)]
