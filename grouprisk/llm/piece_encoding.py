@@ -167,7 +167,9 @@ class PieceModel(dict):
         return text[1:] if self.prefix and first in self.blanks else text
 
 
-load_model = lru_cache(maxsize=2)(PieceModel)
+@lru_cache(maxsize=2)
+def load_model(path: str) -> PieceModel:
+    return PieceModel(path)
 
 
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
