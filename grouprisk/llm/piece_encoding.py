@@ -15,7 +15,7 @@ from __future__ import annotations
 import codecs
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import groupby
 
@@ -29,9 +29,12 @@ from grouprisk.llm.textblocks import gather, row_blocks, text_bytes
 BLANK = "▁"
 #: Characters of text encoded at once, and of distinct words remembered by a Python worker.
 PART_CHARS, KNOWN_CHARS = 1 << 20, 1 << 23
+#: Pairs of pieces whose check is remembered.
+KNOWN_PAIRS = 1 << 19
 #: What the SentencePiece library decodes an unknown piece to.
 UNKNOWN_TEXT = " ⁇ "
 
+NEVER = float("-inf")
 _WORD_END = re.compile(f"[^ {BLANK}](?=[ {BLANK}])")
 
 
@@ -42,6 +45,20 @@ def _replace_byte(error: UnicodeError) -> tuple[str, int]:
 codecs.register_error("replace-each-byte", _replace_byte)
 
 
+class Neighbours(dict):
+    """Whether two neighbouring pieces, merged anew, come out as themselves."""
+
+    def __init__(self, merge: Callable[[str], list[str]]):
+        super().__init__()
+        self.merge = merge
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) > KNOWN_PAIRS:
+            self.clear()
+        self[pair] = fits = self.merge(pair[0] + pair[1]) == [*pair]
+        return fits
+
+
 class PieceModel(dict):
     """A BPE model. As a mapping it gives the number of every word asked for, encoding it if it is new."""
 
@@ -74,13 +91,13 @@ class PieceModel(dict):
         known = set(usable)
         self.automaton = ahocorasick.Automaton()
         for piece in usable:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, (len(piece) - 1, piece))
             if len(piece) > 1:
                 self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 1, -1) if piece[:n] in known), piece[0])
         self.automaton.make_automaton()
         inner = re.compile(f"[^{BLANK}]{BLANK}")
         self.words = None if any(inner.search(p) for p in usable) else re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
-        self.fits = lru_cache(maxsize=1 << 18)(self._fits)
+        self.fits = Neighbours(self.merge)
         self.forget()
 
     def forget(self) -> None:
@@ -90,38 +107,39 @@ class PieceModel(dict):
 
     def merge(self, text: str) -> list[str]:
         """Merge the best pair of neighbours, the leftmost of equals, until no pair is a piece."""
-        parts = list(text)
-        while True:
-            pairs = [(self.scores[a + b], -k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not pairs:
-                return parts
-            k = -max(pairs)[1]
+        parts, scores = list(text), self.scores
+        while len(parts) > 1:
+            merged = [scores.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+            best = max(merged)
+            if best == NEVER:
+                break
+            k = merged.index(best)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
-
-    def _fits(self, left: str, right: str) -> bool:
-        return self.merge(left + right) == [left, right]
+        return parts
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text, blanks written as in the model. Characters without a piece stand alone."""
         longest: list[str | None] = [None] * len(text)
-        for end, piece in self.automaton.iter(text):  # by end, so the longest piece of a start comes last
-            longest[end - len(piece) + 1] = piece
+        for end, (before, piece) in self.automaton.iter(text):  # by end, so the longest piece of a start comes last
+            longest[end - before] = piece
         failed = bytearray(len(text) // 8 + 1)
+        fits, shorter, last, stop = self.fits, self.shorter, "", len(text)
         pieces: list[str] = []
         at, piece = 0, longest[0] or text[0]
-        while at < len(text):
+        while True:
             end = at + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and (not pieces or self.fits(pieces[-1], piece)):
+            if not failed[end >> 3] >> (end & 7) & 1 and (not last or fits[last, piece]):
                 pieces.append(piece)
-                at = end
-                piece = longest[at] or text[at] if at < len(text) else ""
-            elif len(piece) > 1:
-                piece = self.shorter[piece]
+                if end == stop:
+                    return pieces
+                at, last, piece = end, piece, longest[end] or text[end]
+            elif piece in shorter:
+                piece = shorter[piece]
             else:
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = pieces.pop()
                 at -= len(piece)
-        return pieces
+                last = pieces[-1] if pieces else ""
 
     def __missing__(self, word: str) -> int:
         for piece in self.split(word):
