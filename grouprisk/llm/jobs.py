@@ -14,6 +14,7 @@ from grouprisk.llm import chat_format
 from grouprisk.llm.decontamination import find_contamination
 from grouprisk.llm.exact_copies import find_copies
 from grouprisk.llm.language_id import fold, label_languages, learn_languages
+from grouprisk.llm.lexical_search import index_documents, search
 from grouprisk.llm.mixing import mix_sources
 from grouprisk.llm.near_duplicates import join_similar
 from grouprisk.llm.piece_encoding import decode_ids, encode_texts
@@ -117,3 +118,8 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    return search(index_documents(documents(spark, data_dir)), read_table(spark, data_dir, "benchmark"))
