@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grouprisk.llm import chat_format
+from grouprisk.llm.collocations import find_collocations
 from grouprisk.llm.decontamination import find_contamination
 from grouprisk.llm.exact_copies import find_copies
 from grouprisk.llm.language_id import fold, label_languages, learn_languages
@@ -123,3 +124,8 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item's terms best."""
     return search(index_documents(documents(spark, data_dir)), read_table(spark, data_dir, "benchmark"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most firmly."""
+    return find_collocations(documents(spark, data_dir))
