@@ -270,9 +270,12 @@ def find_collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered
     scored = cuts.groupBy("phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     scored = scored.select("phrase", "a", "cut.score", "cut.l", "cut.r", F.col("phrase")[0].alias("word"))
 
-    # Texts are looked up only for phrases that can be among the first.
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    scored = scored.join(words.select("word", "lang"), "word").withColumn("place", F.rank().over(best)).where(F.col("place") <= top)
+    # Texts are looked up only for phrases that can be among the first. Parts of a language are ranked before
+    # the whole, so that no task gets the best of all tasks at once.
+    scored = scored.join(words.select("word", "lang"), "word")
+    for keys in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(64))], ["lang"]):
+        best = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"))
+        scored = scored.withColumn("place", F.rank().over(best)).where(F.col("place") <= top)
     spelled = scored.select("lang", "phrase", "a", "l", "r", "score", F.posexplode("phrase").alias("at", "word"))
     spelled = spelled.join(words.select("word", "text"), "word").groupBy("lang", "phrase", "a", "l", "r", "score")
     spelled = spelled.agg(F.array_sort(F.collect_list(F.struct("at", "text"))).alias("texts"))
