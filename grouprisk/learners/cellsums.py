@@ -1,12 +1,10 @@
 """Per-cell sums of a NumPy function of the rows, computed per Arrow batch on the executors.
 
 Learners that pass over the rows again and again (Newton steps, a network's
-backward pass) hand a function ``block(z, y) -> vector`` to
-:func:`arrow_cell_sums`, which runs it over Arrow record batches
-(``mapInArrow``). Each task sums the vectors of its rows per cell,
-emits them in long form ``(cell, k, value)``, and a Spark aggregation merges
-the tasks, so the driver receives ``cells x width`` numbers whatever the
-row count.
+backward pass) hand a function ``block(z, y) -> vector`` to :func:`design_sums`,
+which runs it over a design packed once by :func:`pack`. :func:`arrow_cell_sums`
+serves single passes over plain rows. Either way the driver receives
+``cells x width`` numbers whatever the row count.
 """
 
 from __future__ import annotations
@@ -23,6 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+#: Results of tasks that are added up by one task, or by the driver.
+FAN_IN = 256
+
 if TYPE_CHECKING:
     from grouprisk.learners.logistic import Design
 
@@ -47,11 +48,71 @@ def symmetric(packed: np.ndarray, p: int) -> np.ndarray:
     return out
 
 
+def pack(frame: DataFrame, cell_cols: Sequence[str]) -> DataFrame:
+    """Rows with ``__y`` and the array ``__z``, packed: the cell columns, ``__n`` rows, and both as binary matrices.
+
+    Tasks read packed rows without converting them, so a pass costs little more than its arithmetic.
+    """
+    fields = [frame.schema[c] for c in cell_cols]
+    packed = [("__n", T.LongType()), ("__y", T.BinaryType()), ("__z", T.BinaryType())]
+    schema = T.StructType([*fields, *[T.StructField(n, t) for n, t in packed]])
+    out_schema = to_arrow_schema(schema)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            y = batch.column("__y").to_numpy(zero_copy_only=False).astype(float, copy=False)
+            z = pc.list_flatten(batch.column("__z")).to_numpy(zero_copy_only=False).astype(float, copy=False)
+            z = np.hstack([np.ones((len(y), 1)), z.reshape(len(y), -1)])
+            places: dict[tuple, list[int]] = {}
+            for row, key in enumerate(zip(*(batch.column(c).to_pylist() for c in cell_cols)) if cell_cols else [()] * len(y)):
+                places.setdefault(key, []).append(row)
+            columns = [pa.array(values, f.type) for values, f in zip(zip(*places), out_schema)]
+            columns += [
+                pa.array([len(rows) for rows in places.values()], pa.int64()),
+                pa.array([y[rows].tobytes() for rows in places.values()], pa.binary()),
+                pa.array([z[rows].tobytes() for rows in places.values()], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, schema=out_schema)
+
+    return frame.select(*cell_cols, "__y", "__z").mapInArrow(blocks, schema)
+
+
 def design_sums(
     d: "Design", width: int, block: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> tuple[pd.DataFrame, np.ndarray]:
-    """:func:`arrow_cell_sums` over a persisted learner design."""
-    return arrow_cell_sums(d.frame, d.cell_cols, d.p, width, block)
+    """The design's cells and the ``cells x width`` sums of ``block`` over each cell's rows.
+
+    Every task returns one binary row with the sums of all cells. Rows of many tasks are first
+    added up on the executors, :data:`FAN_IN` at a time.
+    """
+    cell_cols, p = d.cell_cols, d.p
+    place = {key: k for k, key in enumerate(d.cells[cell_cols].itertuples(index=False, name=None))} if cell_cols else {(): 0}
+    shape = (len(place), width)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            keys = zip(*(batch.column(c).to_pylist() for c in cell_cols)) if cell_cols else [()] * batch.num_rows
+            for key, y, z in zip(keys, batch.column("__y"), batch.column("__z")):
+                y = np.frombuffer(y.as_buffer())
+                sums[place[key]] += block(np.frombuffer(z.as_buffer()).reshape(len(y), p), y)
+        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            for part in batch.column("sums"):
+                sums += np.frombuffer(part.as_buffer()).reshape(shape)
+        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
+
+    found, tasks = d.frame.mapInArrow(total, "sums binary"), d.tasks
+    while tasks > FAN_IN:
+        tasks = -(-tasks // FAN_IN)
+        found = found.repartition(tasks).mapInArrow(merge, "sums binary")
+    parts = [np.frombuffer(bytes(row.sums)).reshape(shape) for row in found.collect()]
+    return d.cells[cell_cols], np.sum(parts, axis=0) if parts else np.zeros(shape)
 
 
 def arrow_cell_sums(
