@@ -14,6 +14,9 @@ round) with the runs' final points on the lower-left convex Pareto frontier.
   worst group rate. The bounded runs advance together, and each round
   scores all of their models in one scan of the rows.
 
+- :func:`log_loss_bound_sweep` (logistic regression): a minimax run gives the range. All bounded runs
+  then train together and share every pass over the rows.
+
 Trajectories, ranges and frontiers are computed by the same DataFrame
 operators that audit logged runs.
 """
@@ -25,15 +28,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from grouprisk.learners import logistic
 from grouprisk.learners.moments import cell_moments
 from grouprisk.operators import mixture
 from grouprisk.operators.pareto import pareto_frontier
 from grouprisk.operators.sets import join_keys_null_safe
+from grouprisk.plans import fair_classifiers
 from grouprisk.plans.classifier_runs import CENSUS_FEATURES, census_rows
 from grouprisk.plans.regression_runs import BIKE_FEATURES, bike_rows, bike_split
 from grouprisk.plans.results import result_frame
+from grouprisk.session import fresh_dir
 from grouprisk.training.classification import train_paired_runs
+from grouprisk.training.logistic_paths import train_together
 from grouprisk.training.regression import train_least_squares
+from grouprisk.training.rowpass import Reweighting, Rounds, check_group_bound
 
 RUN_KEYS = ["run", "j", "gamma", "split", "metric"]
 
@@ -167,3 +175,50 @@ def bound_sweep_rates(
     hist["group"] = hist["group"].map(lambda v: None if v is None or pd.isna(v) else str(v))
     history = result_frame(spark, hist, HISTORY_FIELDS)
     return sweep_report(trajectories(history), 0.0, chosen["high"])
+
+
+def _mixture_errors(run: Rounds) -> pd.DataFrame:
+    """Mixture error of all rows and of the worst group, per split and round."""
+    hist = run.history
+    errors = hist.groupby(["split", "round"])["mixture_error"]
+    everyone = hist[hist["group_type"].isna()].set_index(["split", "round"])["mixture_error"]
+    worst = hist[hist["group_type"].notna()].groupby(["split", "round"])["mixture_error"].max()
+    return pd.DataFrame({"pop_error": everyone, "worst_error": worst}, index=errors.size().index).reset_index()
+
+
+def log_loss_bound_sweep(spark: SparkSession, data_dir: str, rounds: int = 50, num_gammas: int = 5) -> DataFrame:
+    """What each cut in the worst group's log loss costs overall, for calls of 2024 and for later ones.
+
+    Groups are outcomes of earlier campaigns. Calls before 2025 train; later ones are held out. Bounds run from
+    the final worst group loss of a minimax run to its worst group loss where the overall loss is least.
+    Mixture errors after every round are written per bound and split, with the models and settings. Warns
+    where a run misses its bound, and fails where a fit does not converge.
+    """
+    group, is_new = "poutcome", F.col("contact_ts") >= F.expr(f"timestamp'{fair_classifiers.NEW_FROM}'")
+    people = fair_classifiers.subscription_rows(spark, data_dir, [group])
+    people = people.withColumn("split", F.when(is_new, "validation").otherwise("train"))
+    design = logistic.design(people, [F.col(f) for f in fair_classifiers.FEATURES], "y", [group, "split"])
+    start = lambda **settings: Reweighting(design.cells, [group], split="split", **settings)
+    try:
+        free = train_together(design, [start()], rounds)[0]
+        errors = _mixture_errors(free).query("split == 'train'").sort_values(["pop_error", "worst_error", "round"])
+        low, high = errors.set_index("round")["worst_error"][len(free.models)], errors["worst_error"].iloc[0]
+        runs = train_together(design, [start(mode="bounded", gamma=g) for g in grid(low, high, num_gammas)], rounds)
+    finally:
+        design.release()
+    for run in runs:
+        check_group_bound(run)
+    base = fresh_dir(spark, "runs")
+    named = {"minimax": free, **{f"bound {j}": run for j, run in enumerate(runs)}}
+    fair_classifiers.save(spark, base, {name: (run, design.std) for name, run in named.items()}, groups=group, error="log_loss")
+    paths = pd.concat([_mixture_errors(run).assign(j=j, gamma=run.gamma) for j, run in enumerate(runs)])
+    fields = [
+        ("split", T.StringType()), ("j", T.IntegerType()), ("gamma", T.DoubleType()), ("round", T.IntegerType()),
+        ("pop_error", T.DoubleType()), ("worst_error", T.DoubleType()),
+    ]
+    result_frame(spark, paths, fields).write.parquet(f"{base}/mixture_errors")
+    final = spark.read.parquet(f"{base}/mixture_errors").where(F.col("round") == rounds).drop("round")
+    front = pareto_frontier(final, "pop_error", "worst_error", "j", keys=["split"]).select("split", "j", "rank")
+    return final.join(front, ["split", "j"], "left").select(
+        "split", "j", "gamma", "pop_error", "worst_error", F.col("rank").isNotNull().alias("on_frontier")
+    )
