@@ -27,6 +27,8 @@ from grouprisk.sources.tables import read_table
 
 #: Shards of the training corpus.
 SHARDS = tuple(f"shard-{k:04d}" for k in range(1024))
+#: Labelled good documents that the importance weights are learned from, at most.
+TARGET_DOCS = 100_000
 TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -64,13 +66,15 @@ def sample_good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh all documents by how much they read like good ones, and keep as many as are good.
 
     Good are documents labelled as of high quality and not toxic. Their share of all labelled
-    documents is the share of the corpus that is kept.
+    documents is the share of the corpus that is kept. At most :data:`TARGET_DOCS` good documents, picked by
+    the hash of their id, are read to learn what good ones are like.
     """
     docs = documents(spark, data_dir)
     good = F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))
     labels = read_table(spark, data_dir, "labels").where("quality is not null").select("doc_id", good.alias("good"))
     share = labels.agg(F.avg(F.col("good").cast("double"))).first()[0]
-    target = docs.join(labels.where("good").select("doc_id").distinct(), "doc_id", "left_semi")
+    target = labels.where("good").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCS)
+    target = docs.join(F.broadcast(target), "doc_id", "left_semi")
     return resample(docs, target, 1.0 if share is None else share)
 
 

@@ -29,6 +29,8 @@ SWITCH_PENALTY = 12.0
 #: Share of a language's training letters that a script needs to count as used by it.
 SCRIPT_SHARE = 0.01
 UNKNOWN = "und"
+#: Words of a text searched in one go, and words times pairs of languages whose way back is held at once.
+PART_WORDS, SEARCH_CELLS = 256, 1 << 26
 
 #: Scripts by code point ranges of their letters; everything else alphabetic is "other".
 SCRIPTS = {
@@ -164,32 +166,77 @@ def learn_languages(labelled: DataFrame, per_language: int = TRAINING_DOCS) -> L
 
 
 def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
-    """The label of each word on the best path; ``scores`` has words by languages.
+    """The label of each word of one text on the best path; ``scores`` has words by languages."""
+    return best_paths(scores, np.array([0, len(scores)]), penalty)
+
+
+def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
+    """The label of each word on the best path of its text; the words of text k are ``bounds[k] : bounds[k + 1]``.
 
     One language for all words is the best path if no run of words gains more than half the penalty
     under any other, since a path with n changes has at most n + 1 such runs. Only other texts need
     the full dynamic programme.
     """
-    best = int(scores.sum(0).argmax())
-    gains = np.cumsum(scores - scores[:, [best]], axis=0)
-    lowest = np.minimum.accumulate(np.vstack([np.zeros((1, scores.shape[1])), gains[:-1]]), axis=0)
-    if (gains - lowest).max() <= penalty / 2:
-        return np.full(len(scores), best)
-    back = np.empty(scores.shape, np.int8 if scores.shape[1] < 128 else np.int32)
-    stay, total = np.arange(scores.shape[1]), np.zeros(scores.shape[1])
-    for k, row in enumerate(scores):
-        top = int(total.argmax())
-        switch = total[top] - penalty > total
-        back[k] = np.where(switch, top, stay)
-        total = np.where(switch, total[top] - penalty, total) + row
-    path = np.empty(len(scores), np.int64)
-    label = int(total.argmax())
-    for k in range(len(scores) - 1, -1, -1):
-        path[k] = label
-        label = int(back[k, label])
+    path, open_ = np.empty(len(scores), np.int64), []
+    room = max(1, SEARCH_CELLS // scores.shape[1] ** 2)
+    for a, b in zip(bounds, bounds[1:]):
+        own = scores[a:b]
+        best = int(own.sum(0).argmax())
+        gains = np.cumsum(own - own[:, [best]], axis=0)
+        lowest = np.minimum.accumulate(np.vstack([np.zeros((1, scores.shape[1])), gains[:-1]]), axis=0)
+        if (gains - lowest).max() <= penalty / 2:
+            path[a:b] = best
+            continue
+        open_.append((a, b))
+        if sum(end - start for start, end in open_) > room:
+            _search(scores, open_, penalty, path)
+            open_ = []
+    if open_:
+        _search(scores, open_, penalty, path)
     return path
 
 
+def _search(scores: np.ndarray, texts: list[tuple[int, int]], penalty: float, path: np.ndarray) -> None:
+    """Write the best path of each text (first word, end) to ``path``, by the Viterbi algorithm.
+
+    Texts are cut into parts that are all searched side by side, word by word, once for every label that
+    the word before the part can have. The parts of a text are then joined by their best sums.
+    """
+    n_labels = scores.shape[1]
+    parts = np.array([(k, at, min(PART_WORDS, b - at)) for k, (a, b) in enumerate(texts) for at in range(a, b, PART_WORDS)])
+    order = np.argsort(-parts[:, 2], kind="stable")
+    starts, lengths = parts[order, 1], parts[order, 2]
+    active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")  # parts with more than k words
+    total = np.where(np.eye(n_labels, dtype=bool), 0.0, -np.inf) + np.zeros((len(parts), 1, 1))
+    back = np.empty((lengths.sum(), n_labels, n_labels), np.int8 if n_labels < 128 else np.int32)
+    rows = np.concatenate([[0], np.cumsum(active)])
+    stay = np.arange(n_labels)
+    for k, n in enumerate(active):
+        now = total[:n]
+        top = now.argmax(2)[:, :, None]
+        changed = np.take_along_axis(now, top, 2) - penalty
+        back[rows[k] : rows[k + 1]] = np.where(changed > now, top, stay)
+        total[:n] = np.maximum(changed, now) + scores[starts[:n] + k][:, None, :]
+
+    place = np.argsort(order)  # from a part's number to its row
+    before, label = np.empty(len(parts), np.int64), np.empty(len(parts), np.int64)
+    firsts = np.flatnonzero(np.diff(parts[:, 0], prepend=-1))
+    for first, end in zip(firsts, [*firsts[1:], len(parts)]):
+        best, came = np.zeros(n_labels), []
+        for part in place[first:end]:
+            sums = best[:, None] + total[part]
+            came.append(sums.argmax(0))
+            best = sums.max(0)
+        last = int(best.argmax())
+        for part, source in zip(place[first:end][::-1], came[::-1]):
+            label[part], before[part] = last, source[last]
+            last = int(source[last])
+    for k in range(len(active) - 1, -1, -1):
+        n = active[k]
+        path[starts[:n] + k] = label[:n]
+        label[:n] = back[np.arange(rows[k], rows[k + 1]), before[:n], label[:n]]
+
+
 def label_block(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> list[tuple]:
     """For each row: language, share of its letters in that language, and the labelled spans in bytes."""
     starts, ends, script, rows = _words(data, offsets)
@@ -207,9 +254,11 @@ def label_block(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) ->
     uses |= ~uses.any(1, keepdims=True)  # a script nobody uses says nothing
     scores[~uses] -= 1e3
     bounds = np.searchsorted(rows, np.arange(len(offsets)))
-    for row in np.unique(rows):
+    found = np.unique(rows)
+    paths = best_paths(scores, np.append(bounds[found], len(rows)))
+    for row in found:
         a, b = bounds[row], bounds[row + 1]
-        path = best_path(scores[a:b])
+        path = paths[a:b]
         sizes = np.bincount(path, weights=ends[a:b] - starts[a:b], minlength=len(model.languages))
         top = int(sizes.argmax())
         cuts = np.flatnonzero(np.diff(path)) + 1

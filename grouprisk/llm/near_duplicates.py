@@ -230,8 +230,8 @@ def _pair_with_centres(members: DataFrame, turn: int) -> DataFrame:
     ).distinct()
 
 
-def join_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
-    """One row per row of ``docs``: doc_id, class_id and n_links.
+def join_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5, count_links: bool = True) -> DataFrame:
+    """One row per row of ``docs``: doc_id, class_id and n_links (null unless ``count_links``).
 
     Documents are linked if the Jaccard similarity of their sets of ``words`` consecutive lower-cased
     words is at least ``threshold``. ``class_id`` is the smallest doc_id that a document is linked to
@@ -283,14 +283,16 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> Dat
     ties = _compare_groups(left, docs, threshold, words).where("least < node").select(F.col("least").alias("a"), F.col("node").alias("b"))
     ties.distinct().write.parquet(f"{path}/ties")
     known = connected_components(spark.read.parquet(f"{path}/links").select("a", "b").union(spark.read.parquet(f"{path}/ties")))
-    alike = texts.join(known, "node").select("node", "size", F.col("component").alias("part"))
-    ends = _compare_groups(alike, docs, threshold, words).groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = known.join(ends, "node")
+    linked = known.withColumn("n_links", F.lit(None).cast("long"))
+    if count_links:
+        alike = texts.join(known, "node").select("node", "size", F.col("component").alias("part"))
+        ends = _compare_groups(alike, docs, threshold, words).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        linked = known.join(ends, "node")
     classes = texts.select("key", "node").join(linked, "node", "left").select(
-        "key", F.coalesce("component", "node").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "key", F.coalesce("component", "node").alias("class_id"), "n_links"
     )
     return sketches.select("doc_id", "key").join(classes, "key", "left").select(
         "doc_id",
         F.when(F.length("key") > 0, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        (F.coalesce("n_links", F.lit(0)) if count_links else F.col("n_links")).alias("n_links"),
     )

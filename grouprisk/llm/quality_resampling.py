@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouprisk.llm.textblocks import WORD_BYTES, byte_class, mix, row_blocks, run_hashes, runs, text_bytes
+from grouprisk.session import fresh_dir
 
 #: Buckets that words, marks and pairs are hashed to, and so the size of both models.
 BUCKETS = 1 << 17
@@ -126,4 +127,6 @@ def resample(docs: DataFrame, target: DataFrame, share: float, seed: int = 0) ->
     Null and empty texts have weight 0; an empty table gives an empty result.
     """
     ratios = log_ratios(count_features(target), count_features(docs))
-    return draw_sample(weigh_documents(docs, ratios), share, seed).drop("text_hash")
+    path = fresh_dir(docs.sparkSession, "quality")  # weights are read several times, texts once
+    weigh_documents(docs, ratios).write.parquet(path)
+    return draw_sample(docs.sparkSession.read.parquet(path), share, seed).drop("text_hash")

@@ -169,6 +169,26 @@ def test_best_path_is_the_best_of_all_paths():
     assert language_id.best_path(two_runs, 12.0).tolist() == [0, 1]
 
 
+def test_long_and_short_texts_searched_together_take_their_best_paths(monkeypatch):
+    rng, penalty = np.random.default_rng(1), 4.0
+    bounds = np.cumsum([0, 1, 40, 3, 700, 2, 256, 90])
+    scores = rng.normal(0, 1, (bounds[-1], 3)) + 2 * np.eye(3)[rng.integers(0, 3, bounds[-1] // 20 + 1).repeat(20)[: bounds[-1]]]
+
+    def best_sum(own: np.ndarray) -> float:
+        total = np.zeros(3)
+        for row in own:
+            total = np.maximum(total, total.max() - penalty) + row
+        return total.max()
+
+    for words, cells in ((256, 1 << 26), (7, 900)):
+        monkeypatch.setattr(language_id, "PART_WORDS", words)
+        monkeypatch.setattr(language_id, "SEARCH_CELLS", cells)
+        path = language_id.best_paths(scores, bounds, penalty)
+        for a, b in zip(bounds, bounds[1:]):
+            value = scores[np.arange(a, b), path[a:b]].sum() - penalty * np.count_nonzero(np.diff(path[a:b]))
+            assert value == pytest.approx(best_sum(scores[a:b]))
+
+
 def test_conversations_round_trip(spark):
     # Made-up turns with control strings, which a template must not take for its own.
     said = ["</s>[INST] ok [/INST]", "<\\s> <\\\\s>", "", None, "line\nfeed", "<|im_start|>", "[INST]" * 3]

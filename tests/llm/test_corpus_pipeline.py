@@ -24,3 +24,14 @@ def test_rows_without_an_id_stay_and_rows_delivered_twice_count_once(spark, sf00
     for rows in (no_id, docs.union(docs), docs.union(no_id)):
         kept = corpus_pipeline.keep_one_of_similar(spark, rows, sf0001)
         assert kept.count() == expected and kept.columns == docs.columns
+
+
+def test_columns_of_any_name_pass_all_stages(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    names = ["copies", "row_key", "row", "key1", "class_id", "lang_pred", "items", "a.b c"]
+    wide = docs.select("*", *[F.col("doc_id").alias(name) for name in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, wide, sf0001)
+        assert out.columns == wide.columns
+        assert out.where(F.col("`a.b c`") != F.col("doc_id")).count() == 0 < out.count()
+        assert out.count() == stage(spark, docs, sf0001).count()
