@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grouprisk.llm.decontamination import find_contamination
@@ -20,52 +20,50 @@ from grouprisk.sources.tables import read_table
 MAIN_LANGUAGE_SHARE = 0.5
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for each row, ``row_key``; written, so that every reader sees the same."""
-    path = fresh_dir(docs.sparkSession, "keyed")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+def _packed(docs: DataFrame) -> Column:
+    """A whole row as one value, which keeps columns of any name apart from those that a stage adds."""
+    return F.struct(*[F.col(f"`{name}`").alias(f"c{k}") for k, name in enumerate(docs.columns)]).alias("row")
 
 
-def _by_key(keyed: DataFrame) -> DataFrame:
-    """The same rows with their key for a doc_id, which may be null or shared."""
-    return keyed.withColumn("doc_id", F.col("row_key")).drop("row_key")
-
-
-def _rows_of(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``keyed`` whose key is a doc_id of ``chosen``, without the key."""
-    return keyed.join(chosen.select(F.col("doc_id").alias("row_key")), "row_key", "left_semi").drop("row_key")
+def _unpacked(rows: DataFrame, column: str, names: list[str]) -> DataFrame:
+    return rows.select(*[F.col(f"{column}.c{k}").alias(name) for k, name in enumerate(names)])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those in which no language prevails."""
-    keyed = _keyed(docs)
-    found = label_languages(_by_key(keyed), learn_languages(docs))
-    return _rows_of(keyed, found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MAIN_LANGUAGE_SHARE)))
+    # the whole row stands in for its id, so the decision needs no join
+    found = label_languages(docs.select(_packed(docs).alias("doc_id"), "text"), learn_languages(docs))
+    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MAIN_LANGUAGE_SHARE))
+    return _unpacked(known, "doc_id", docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each class of near-identical documents, that with the smallest doc_id."""
-    keyed = _keyed(docs)
-    classes = join_similar(_by_key(keyed)).select(F.col("doc_id").alias("row_key"), "class_id")
+    path = fresh_dir(spark, "keyed")  # written, so that every reader sees the same keys
+    docs.select(_packed(docs), F.monotonically_increasing_id().alias("row_key")).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    doc_id, text = (F.col(f"row.c{docs.columns.index(name)}").alias(name) for name in ("doc_id", "text"))
+    classes = join_similar(keyed.select(F.col("row_key").alias("doc_id"), text), count_links=False)
+    classes = classes.select(F.col("doc_id").alias("row_key"), "class_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    kept = classes.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("class_id").agg(F.min(order).alias("least"))
-    return _rows_of(keyed, kept.select(F.col("least.row_key").alias("doc_id")))
+    kept = classes.join(keyed.select("row_key", doc_id), "row_key").groupBy("class_id").agg(F.min(order).alias("least"))
+    return _unpacked(keyed.join(kept.select("least.row_key"), "row_key", "left_semi"), "row", docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
-    keyed = _keyed(docs)
-    found = find_contamination(_by_key(keyed), read_table(spark, data_dir, "benchmark"))
-    return _rows_of(keyed, found.where(F.size("items") == 0))
+    found = find_contamination(docs.select(_packed(docs).alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    return _unpacked(found.where(F.size("items") == 0), "doc_id", docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source has its share of the words."""
-    keyed = _keyed(docs)
-    copies = mix_sources(keyed, keep=("row_key",)).where("copies > 0").select("row_key", "copies")
-    repeated = keyed.join(copies, "row_key").withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return repeated.select(docs.columns)
+    # Rows alike in id, source and text get the same number of copies, so a hash of these finds a row's number.
+    keys = [F.xxhash64(F.lit(k), "doc_id", "source", "text").alias(f"key{k}") for k in (1, 2)]
+    copies = mix_sources(docs.select("doc_id", "source", "text", *keys), keep=("key1", "key2"))
+    copies = copies.where("copies > 0").select("key1", "key2", "copies").distinct()
+    repeated = docs.select(_packed(docs), *keys).join(copies, ["key1", "key2"])
+    return _unpacked(repeated.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))), "row", docs.columns)
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
