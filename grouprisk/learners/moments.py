@@ -100,6 +100,17 @@ def cell_moments(
     return CellMoments(cells, n, zz, zy, yy, features, kept, x_shift, y_shift, float(stats["ya"]))
 
 
+def group_moments(df: DataFrame, features: Sequence[str], label: str, group_types: Sequence[str]) -> CellMoments:
+    """Moments of every group of each type; ``cells`` holds ``group_type`` and ``group``, as text.
+
+    A row counts once per type, so there are as many blocks as groups, not as combinations of groups.
+    That is enough wherever a row's weight is a sum over its groups.
+    """
+    groups = F.array(*[F.struct(F.lit(t).alias("group_type"), F.col(t).cast("string").alias("group")) for t in group_types])
+    used = [F.col(c) for c in dict.fromkeys([*features, label])]
+    return cell_moments(df.select(*used, F.inline(groups)), features, label, ["group_type", "group"])
+
+
 def _collect_cells(rows, cell_cols):
     return pd.DataFrame([[r[c] for c in cell_cols] for r in rows], columns=cell_cols)
 

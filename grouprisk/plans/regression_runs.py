@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grouprisk.learners.moments import (
-    CellMoments, cell_moments, cell_sse, fit_weighted, original_coefficients,
+    CellMoments, cell_moments, cell_sse, fit_weighted, group_moments, original_coefficients,
 )
 from grouprisk.operators.split import split_exact
 from grouprisk.plans.cleaning import communities_by_plurality, wine_samples
 from grouprisk.plans.results import result_frame
 from grouprisk.session import fresh_dir
 from grouprisk.sources.tables import distinct_contacts, once_per_key, read_table
-from grouprisk.training.regression import add_mixture, check_bound, train_least_squares
+from grouprisk.training.regression import add_mixture, check_bound, train_least_squares, train_on_group_moments
 
 BIKE_FEATURES = [
     "hour_of_day", "temperature_c", "humidity_pct", "wind_speed_ms", "visibility_10m",
@@ -245,10 +245,9 @@ def contact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_multi_type(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
     """Minimax with two overlapping group types, job and marital status, each with its own weights."""
-    m = cell_moments(contact_rows(spark, data_dir), CONTACT_NUMERIC, "y", ["job", "marital"])
-    hist = add_mixture(
-        train_least_squares(m, ["job", "marital"], rounds, scale_eta_by_label=False)
-    )
+    types = ["job", "marital"]
+    m = group_moments(contact_rows(spark, data_dir), CONTACT_NUMERIC, "y", types)
+    hist = add_mixture(train_on_group_moments(m, types, rounds, scale_eta_by_label=False))
     schema = _schema([
         ("round", T.IntegerType()), ("group_type", T.StringType()), ("group", T.StringType()),
         ("n", T.LongType()), ("error", T.DoubleType()), ("mixture_error", T.DoubleType()),
@@ -256,3 +255,29 @@ def train_multi_type(spark: SparkSession, data_dir: str, rounds: int = 20) -> Da
     ])
     return _history_frame(spark, _round_rows(hist, "group"), schema)
 
+
+BIKE_GROUPINGS = ["station_id", "hour_of_day", "season", "holiday", "functioning_day"]
+
+
+def choose_groups_to_protect(spark: SparkSession, data_dir: str, rounds: int = 50) -> DataFrame:
+    """What protecting one grouping of bike rentals, or all at once, does to the worst group of every other.
+
+    One row per protected set and grouping: the worst group's error in the first round, the worst group of the
+    final mixture and its error. A row with a null grouping gives those of all rentals. Errors and weights of
+    every round and group are written per set. All sets share one pass over the rentals.
+    """
+    used = list(dict.fromkeys(["reading_id", *BIKE_GROUPINGS, "rented_bike_count", *BIKE_FEATURES]))
+    bikes = once_per_key(read_table(spark, data_dir, "bike_hours").select(*used), "reading_id")
+    m = group_moments(complete_rows(bikes, used), BIKE_FEATURES, "rented_bike_count", BIKE_GROUPINGS)
+    sets = {**{g: [g] for g in BIKE_GROUPINGS}, "all": BIKE_GROUPINGS}
+    runs = [add_mixture(train_on_group_moments(m, types, rounds)).assign(protected=name) for name, types in sets.items()]
+    path = fresh_dir(spark, "protected_groups")
+    _history_frame(spark, pd.concat(runs), _schema([
+        ("protected", T.StringType()), ("round", T.IntegerType()), ("group_type", T.StringType()), ("group", T.StringType()),
+        ("n", T.LongType()), ("error", T.DoubleType()), ("mixture_error", T.DoubleType()), ("weight", T.DoubleType()),
+    ])).write.parquet(path)
+    worst = F.struct((-F.col("mixture_error")).alias("error"), "group")
+    return spark.read.parquet(path).groupBy("protected", F.col("group_type").alias("grouping")).agg(
+        F.max(F.when(F.col("round") == 1, F.col("error"))).alias("first_error"),
+        F.min(F.when(F.col("round") == rounds, worst)).alias("worst"),
+    ).select("protected", "grouping", F.col("worst.group").alias("worst_group"), "first_error", (-F.col("worst.error")).alias("worst_error"))

@@ -87,3 +87,33 @@ def test_held_out_rows_are_only_evaluated(spark, sf001):
             row = found.loc[(t, split, season)]
             assert row["error"] == pytest.approx(part["error"].mean(), rel=1e-5)
             assert split != "train" or row["weight"] == pytest.approx(weights[season], abs=1e-6)
+
+
+def test_minimax_over_two_group_types(spark, sf001):
+    pdf, x, y = table(runs.contact_rows(spark, sf001), runs.CONTACT_NUMERIC, "y")
+    found = spark_rows(runs.train_multi_type(spark, sf001, rounds=6)).set_index(["round", "group_type", "group"])
+    groups = [pdf["job"].to_numpy(), pdf["marital"].to_numpy()]
+    for t, error, weights in minimax(x, y, groups, 6):
+        for name, own, q in zip(["job", "marital"], groups, weights):
+            for group, weight in q.items():
+                row = found.loc[(t, name, group)]
+                assert (row["error"], row["weight"]) == (pytest.approx(error[own == group].mean()), pytest.approx(weight))
+
+
+def test_groups_to_protect(spark, sf0001):
+    rounds, names = 5, runs.BIKE_GROUPINGS
+    pdf = runs.read_table(spark, sf0001, "bike_hours").toPandas().drop_duplicates("reading_id")
+    pdf = pdf.dropna(subset=[*names, *runs.BIKE_FEATURES])
+    x, y = pdf[runs.BIKE_FEATURES].to_numpy(float), pdf["rented_bike_count"].to_numpy(float)
+    found = spark_rows(runs.choose_groups_to_protect(spark, sf0001, rounds))
+    assert len(found) == 36
+    assert found.groupby(found["grouping"].fillna(""))["first_error"].agg(np.ptp).max() < 1e-3
+    found = found.astype({"grouping": object}).set_index(["protected", found["grouping"].fillna("")])
+    for protected, types in {"season": ["season"], "all": names}.items():
+        groups = [pdf[g].astype(str).to_numpy() for g in types]
+        mixed = np.mean([error for _, error, _ in minimax(x, y, groups, rounds)], axis=0)
+        assert found.loc[(protected, ""), "worst_error"] == pytest.approx(mixed.mean(), rel=1e-5)
+        for grouping in names:
+            by_group = pdf.assign(e=mixed).groupby(pdf[grouping].astype(str))["e"].mean()
+            row = found.loc[(protected, grouping)]
+            assert (row["worst_group"], row["worst_error"]) == (by_group.idxmax(), pytest.approx(by_group.max(), rel=1e-5))
