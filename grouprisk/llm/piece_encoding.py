@@ -17,7 +17,6 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +29,11 @@ BLANK = "▁"
 #: Characters of text encoded at once, and of distinct words remembered by a Python worker.
 PART_CHARS, KNOWN_CHARS = 1 << 20, 1 << 23
 #: Pairs of pieces whose check is remembered.
-KNOWN_PAIRS = 1 << 19
+KNOWN_PAIRS = 1 << 18
 #: What the SentencePiece library decodes an unknown piece to.
 UNKNOWN_TEXT = " ⁇ "
 
-NEVER = float("-inf")
+NEVER, NOTHING = float("-inf"), (-1, (0, ""))
 _WORD_END = re.compile(f"[^ {BLANK}](?=[ {BLANK}])")
 
 
@@ -74,15 +73,15 @@ class PieceModel(dict):
         odd = any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in model.pieces)
         if model.trainer_spec.model_type != model.trainer_spec.BPE or not plain or odd:
             raise ValueError("only BPE models without normalisation, user-defined or unused pieces are supported")
-        self.prefix = BLANK if norm.add_dummy_prefix else ""
+        self.prefix = " " if norm.add_dummy_prefix else ""
         self.scores = {p.piece: p.score for p in model.pieces if p.type == kinds.NORMAL}
         self.ids = {p.piece: k for k, p in enumerate(model.pieces) if p.type == kinds.NORMAL}
         self.byte_ids = {int(p.piece[3:5], 16): k for k, p in enumerate(model.pieces) if p.type == kinds.BYTE}
         self.unknown = next(k for k, p in enumerate(model.pieces) if p.type == kinds.UNKNOWN)
         self.texts = [p.piece.replace(BLANK, " ").encode() if p.type == kinds.NORMAL else b"" for p in model.pieces]
         self.texts[self.unknown] = UNKNOWN_TEXT.encode()
-        self.silent = {k for k, text in enumerate(self.texts) if not text} - set(self.byte_ids.values())
-        self.blanks = {k for piece, k in self.ids.items() if piece.startswith(BLANK)}
+        self.silent = np.array([not text and k not in self.byte_ids.values() for k, text in enumerate(self.texts)])
+        self.blanks = np.array([p.type == kinds.NORMAL and p.piece.startswith(BLANK) for p in model.pieces])
         for value, k in self.byte_ids.items():
             self.texts[k] = bytes([value])
 
@@ -96,7 +95,7 @@ class PieceModel(dict):
                 self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 1, -1) if piece[:n] in known), piece[0])
         self.automaton.make_automaton()
         inner = re.compile(f"[^{BLANK}]{BLANK}")
-        self.words = None if any(inner.search(p) for p in usable) else re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
+        self.words = None if any(inner.search(p) for p in usable) else re.compile(f"[ {BLANK}]+[^ {BLANK}]*|[^ {BLANK}]+")
         self.fits = Neighbours(self.merge)
         self.forget()
 
@@ -119,36 +118,37 @@ class PieceModel(dict):
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text, blanks written as in the model. Characters without a piece stand alone."""
-        longest: list[str | None] = [None] * len(text)
-        for end, (before, piece) in self.automaton.iter(text):  # by end, so the longest piece of a start comes last
-            longest[end - before] = piece
-        failed = bytearray(len(text) // 8 + 1)
-        fits, shorter, last, stop = self.fits, self.shorter, "", len(text)
+        search, fits, shorter, last, stop = self.automaton.iter_long, self.fits, self.shorter, "", len(text)
+        failed, any_failed = bytearray(stop // 8 + 1), False
         pieces: list[str] = []
-        at, piece = 0, longest[0] or text[0]
+        at, piece = 0, ""
         while True:
+            if not piece:
+                end, (before, piece) = next(search(text, at), NOTHING)
+                if end - before != at:
+                    piece = text[at]  # no piece starts here
             end = at + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and (not last or fits[last, piece]):
+            if (not last or fits[last, piece]) and not (any_failed and failed[end >> 3] >> (end & 7) & 1):
                 pieces.append(piece)
                 if end == stop:
                     return pieces
-                at, last, piece = end, piece, longest[end] or text[end]
+                at, last, piece = end, piece, ""
             elif piece in shorter:
                 piece = shorter[piece]
             else:
                 failed[at >> 3] |= 1 << (at & 7)
+                any_failed = True
                 piece = pieces.pop()
                 at -= len(piece)
                 last = pieces[-1] if pieces else ""
 
     def __missing__(self, word: str) -> int:
-        for piece in self.split(word):
-            if piece in self.ids:
-                self.flat.append(self.ids[piece])
-            elif self.byte_ids:
-                self.flat.extend(self.byte_ids[b] for b in piece.encode())
-            else:
-                self.flat.append(self.unknown)
+        pieces = self.split(word.replace(" ", BLANK))
+        found = [*map(self.ids.get, pieces)]
+        if None in found:  # a character without a piece becomes its bytes
+            other = lambda piece: [self.byte_ids[b] for b in piece.encode()] if self.byte_ids else [self.unknown]
+            found = [k for piece, known in zip(pieces, found) for k in ([known] if known is not None else other(piece))]
+        self.flat.extend(found)
         self.ends.append(len(self.flat))
         self.chars += len(word)
         self[word] = number = len(self.ends) - 2
@@ -160,7 +160,7 @@ class PieceModel(dict):
         while start < len(text):
             cut = _WORD_END.search(text, start + PART_CHARS) if self.words else None
             end = cut.end() if cut else len(text)
-            part = prefix + text[start:end].replace(" ", BLANK)
+            part = prefix + text[start:end]
             words = self.words.findall(part) if self.words else [part]
             found.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
             start, prefix = end, ""
@@ -177,12 +177,13 @@ class PieceModel(dict):
         bounds = np.cumsum([0, *map(len, numbers)])
         return gather(np.array(self.flat), ends[words], lengths), np.concatenate([[0], np.cumsum(lengths)])[bounds]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ids. A blank that the encoding put in front is taken off."""
-        runs = (b"".join(map(self.texts.__getitem__, run)) for silent, run in groupby(ids, self.silent.__contains__) if not silent)
-        text = "".join(run.decode("utf-8", "replace-each-byte") for run in runs)
-        first = next((k for k in ids if k not in self.silent), self.unknown)
-        return text[1:] if self.prefix and first in self.blanks else text
+        silent = self.silent[ids]
+        runs = np.split(ids, np.flatnonzero(silent)) if silent.any() else [ids]  # bytes never join across a silent id
+        text = "".join(b"".join(map(self.texts.__getitem__, run.tolist())).decode("utf-8", "replace-each-byte") for run in runs)
+        first = silent.argmin() if len(ids) else 0
+        return text[1:] if self.prefix and len(ids) and self.blanks[ids[first]] else text
 
 
 @lru_cache(maxsize=2)
@@ -217,7 +218,9 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_path)
         for batch in batches:
-            texts = pa.array([model.decode(ids.as_py() or []) for ids in batch.column("ids")], pa.string())
+            lists = batch.column("ids").fill_null(pa.scalar([], pa.list_(pa.int32())))
+            ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
+            texts = pa.array([model.decode(ids[a:b]) for a, b in zip(bounds, bounds[1:])], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 
 from grouprisk.llm.jobs import PIECE_MODEL
@@ -45,7 +46,7 @@ def test_decoded_text_is_that_of_the_library(model_path, library):
     model, rng = load_model(model_path), random.Random(5)
     for _ in range(5000):
         ids = [rng.choice([rng.randrange(32000), rng.randrange(3, 259), 0, 1, 2]) for _ in range(rng.randrange(12))]
-        assert model.decode(ids) == library.decode(ids), ids
+        assert model.decode(np.array(ids, np.int64)) == library.decode(ids), ids
 
 
 def test_words_cut_between_parts_keep_their_ids(model_path, library, monkeypatch):
