@@ -16,7 +16,7 @@ from grouprisk.session import fresh_dir
 
 #: Words are runs of anything but ASCII whitespace.
 WORD = r"[^\x20\x09-\x0D]+"
-#: Newton steps. Far from the solution a step moves a dual by about 1, so these reach rates of 1e-10.
+#: Newton steps. Far from the solution a step moves a dual by about 1, so these reach rates from 1e-10 to 1e10.
 NEWTON_STEPS = 30
 #: Bins of the draw that decides which documents get the extra copy.
 BINS = 4096
@@ -57,12 +57,12 @@ def solve_duals(targets: DataFrame, steps: int = NEWTON_STEPS) -> DataFrame:
     """Adds ``rate``, the exponential of each source's dual.
 
     The dual function is the sum over sources of ``size * exp(dual) - target * dual``. Its Hessian
-    is diagonal, so every source takes its own Newton steps, all of them in parallel. From the
-    first step on the dual lies above the solution and falls towards it. Sources without tokens,
+    is diagonal, so every source takes its own Newton steps, all of them in parallel. Steps up are
+    at most 1, since a longer one would overshoot by far where a target is many times its source. Sources without tokens,
     or with a target of 0, have a rate of 0.
     """
     tokens = lambda dual: F.col("source_size") * F.exp(dual)
-    step = lambda dual, _: dual - (tokens(dual) - F.col("target")) / tokens(dual)
+    step = lambda dual, _: dual + F.least(F.lit(1.0), (F.col("target") - tokens(dual)) / tokens(dual))
     dual = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(0.0), step)
     solved = (F.col("source_size") > 0) & (F.col("target") > 0)
     return targets.withColumn("rate", F.when(solved, F.exp(dual)).otherwise(0.0))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from grouprisk.llm import chat_format, decontamination, exact_copies, language_id, near_duplicates, repeated_text, token_counts
 from grouprisk.llm.components import connected_components
-from grouprisk.llm.mixing import mix_sources
+from grouprisk.llm.mixing import mix_sources, solve_duals
 from grouprisk.llm.quality_resampling import resample
 from grouprisk.llm.sharding import assign_shards, fill_table
 
@@ -256,6 +256,12 @@ def test_mixture_meets_its_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_rates_meet_targets_far_from_their_sources(spark):
+    rows = [(10, 6.0), (10, 600.0), (1000, 0.001), (7, 7.0), (3, 3e8), (5, 0.0), (0, 0.0)]
+    for row in solve_duals(spark.createDataFrame(rows, "source_size long, target double")).collect():
+        assert row.rate * row.source_size == pytest.approx(row.target, rel=1e-12)
+
+
 def test_similar_documents_share_a_class(spark):
     rng = random.Random(8)
     rows, docs = [], [sentence(rng, 100) for _ in range(20)]
