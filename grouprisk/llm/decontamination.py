@@ -8,6 +8,7 @@ are mapped back to words and to character offsets of the original text.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,89 +33,95 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_TO_WORDS).split()
 
 
-def build_automaton(items: list[tuple[int, str | None]], window: int):
-    """An automaton over all windows of the items; None if no item has words."""
-    import ahocorasick
-
-    found: dict[str, tuple[int, set[int]]] = {}
-    for item, text in items:
-        words = words_of(text)
-        size = min(window, len(words))
-        for k in range(len(words) - size + 1 if words else 0):
-            key = b" %b " % b" ".join(words[k : k + size])
-            found.setdefault(key.decode("latin-1"), (size, set()))[1].add(item)
-    if not found:
-        return None
-    automaton = ahocorasick.Automaton()
-    for key, value in found.items():
-        automaton.add_word(key, value)
-    automaton.make_automaton()
-    return automaton
-
-
-def find_hits(automaton, words: list[bytes]) -> tuple[np.ndarray, set[int]]:
-    """Which words lie inside a window's occurrence, and the items of those windows."""
-    line = b" %b " % b" ".join(words)
-    matches = list(automaton.iter(line.decode("latin-1"))) if automaton and words else []
-    hit, items = np.zeros(len(words), bool), set()
-    if matches:
-        spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
-        for end, (size, found) in matches:
-            last = int(np.searchsorted(spaces, end))  # the space that closes word last - 1
-            hit[last - size : last] = True
-            items |= found
-    return hit, items
-
-
-def _spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
-    """Character offsets of the maximal runs of hit words in the original text."""
-    spans: list[dict[str, int]] = []
-    inside = False
-    for word, is_hit in zip(WORD.finditer(text), hit, strict=True):
-        if is_hit and inside:
-            spans[-1]["end"] = word.end()
-        elif is_hit:
-            spans.append({"start": word.start(), "end": word.end()})
-        inside = bool(is_hit)
-    return spans
+class WindowSearch:
+    """An Aho-Corasick automaton over all windows of the items, with numbered words as its symbols."""
+
+    def __init__(self, items: list[tuple[int, str | None]], window: int):
+        import ahocorasick
+
+        self.numbers: dict[bytes, int] = {}
+        self.sizes, self.owners = array("q"), array("q")  # words and first item of each window
+        self.shared: dict[int, set[int]] = {}  # all items of the windows that several have
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+        for item, text in items:
+            words = [self.numbers.setdefault(word, len(self.numbers) + 1) for word in words_of(text)]
+            size = min(window, len(words))
+            for k in range(len(words) - size + 1 if words else 0):
+                self._add(tuple(words[k : k + size]), item)
+        self.automaton.make_automaton()
+
+    def _add(self, key: tuple[int, ...], item: int) -> None:
+        place = self.automaton.get(key, -1)
+        if place < 0:
+            self.automaton.add_word(key, len(self.owners))
+            self.sizes.append(len(key))
+            self.owners.append(item)
+        elif item != self.owners[place]:
+            self.shared.setdefault(place, {self.owners[place]}).add(item)
+
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, set[int]]:
+        """Positions of the words inside a window's occurrence, and the items of those windows."""
+        hit, places = np.zeros(len(words), bool), set()
+        if self.owners and words:
+            known = self.numbers.get
+            for last, place in self.automaton.iter(tuple([known(word, 0) for word in words])):
+                hit[last + 1 - self.sizes[place] : last + 1] = True
+                places.add(place)
+        items: set[int] = set()
+        for place in places:
+            items |= self.shared.get(place) or {self.owners[place]}
+        return np.flatnonzero(hit), items
+
+
+def _located(text: str, hit: np.ndarray) -> list[dict[str, int]]:
+    """The hit words' positions among all words, and their character offsets in the original text."""
+    if not len(hit):
+        return []
+    bounds = [word.span() for word in WORD.finditer(text)]
+    return [{"word": k, "start": bounds[k][0], "end": bounds[k][1]} for k in hit.tolist()]
 
 
 def _search(docs: DataFrame, items: list[tuple[int, str | None]], window: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    located = pa.list_(pa.struct([("word", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = build_automaton(shared.value, window)
+        windows = WindowSearch(shared.value, window)
         for batch in batches:
-            n_words, hits, found, where = [], [], [], []
+            n_words, hits, found = [], [], []
             for text in batch.column("text"):
                 text = text.as_py() or ""
                 words = words_of(text)
-                hit, ids = find_hits(automaton, words)
+                hit, ids = windows.find(words)
                 n_words.append(len(words))
-                hits.append(np.flatnonzero(hit).tolist())
+                hits.append(_located(text, hit))
                 found.append(sorted(ids))
-                where.append(_spans(text, hit) if ids else [])
             columns = [
                 batch.column("doc_id"),
                 batch.column("__row"),
                 pa.array(n_words, pa.int64()),
-                pa.array(hits, pa.list_(pa.int64())),
+                pa.array(hits, located),
                 pa.array(found, pa.list_(pa.int64())),
-                pa.array(where, spans),
             ]
-            yield pa.RecordBatch.from_arrays(
-                columns, ["doc_id", "__row", "n_words", "hit_words", "items", "spans"]
-            )
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "__row", "n_words", "hits", "items"])
 
     return docs.mapInArrow(
         search,
-        f"doc_id {kind}, __row long, n_words long, hit_words array<long>, items array<long>, "
-        "spans array<struct<start:long,end:long>>",
+        f"doc_id {kind}, __row long, n_words long, hits array<struct<word:long,start:long,end:long>>, items array<long>",
     )
 
 
+def _with_spans(found: DataFrame) -> DataFrame:
+    """Words that follow one another share a span: it starts at its first word and ends at its last."""
+    hits, last = F.col("hits"), F.size("hits") - 1
+    opens = lambda hit, k: (k == 0) | (hits[F.greatest(k - 1, F.lit(0))]["word"] != hit["word"] - 1)
+    closes = lambda hit, k: (k == last) | (hits[F.least(k + 1, last)]["word"] != hit["word"] + 1)
+    starts, ends = F.filter(hits, opens)["start"], F.filter(hits, closes)["end"]
+    spans = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    return found.select("doc_id", "n_words", hits["word"].alias("hit_words"), "items", spans.alias("spans"))
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, automaton_bytes: int = AUTOMATON_BYTES
 ) -> DataFrame:
@@ -122,8 +129,7 @@ def find_contamination(
 
     ``hit_words`` are the positions of words inside an occurrence of ``window`` consecutive words
     of a benchmark item; an item of fewer words counts as one window. ``items`` are the item_ids
-    found, in order. ``spans`` are character offsets into the text; a span never joins words that
-    are apart, but windows of different items may share one. Null texts and null item_ids have no
+    found, in order. ``spans`` are the character offsets of the longest runs of hit words in the text. Null texts and null item_ids have no
     words and no windows. Rows that share a doc_id keep rows of their own.
 
     Items are broadcast in blocks of at most ``automaton_bytes`` of text. A benchmark of several
@@ -138,7 +144,7 @@ def find_contamination(
     docs = docs.select("doc_id", "text", F.lit(0).cast("long").alias("__row"))
     if blocks == 1:
         rows = [(r.item_id, r.text) for r in items.collect()]
-        return _search(docs, rows, window).drop("__row")
+        return _with_spans(_search(docs, rows, window))
 
     numbered = fresh_dir(spark, "decontamination")
     docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(numbered)
@@ -150,4 +156,4 @@ def find_contamination(
         parts.append(path)
     merged = spark.read.parquet(*parts).groupBy("__row", "doc_id", "n_words")
     union = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return merged.agg(union("hit_words"), union("items"), union("spans")).drop("__row")
+    return _with_spans(merged.agg(union("hits"), union("items")))

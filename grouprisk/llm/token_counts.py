@@ -2,15 +2,17 @@
 
 A chunk's first and last tokens may differ from those of the whole text. Two
 neighbouring chunks are therefore spliced at an offset inside their overlap where
-both begin a token, where both go on with the same tokens, and where the text
-changes from a non-space to a single space. Byte-level vocabularies never merge
-across such a place, so the spliced tokens are those of the whole text. Where an
-overlap holds no such place it is doubled, up to the whole of both chunks.
+both begin a token, where both go on with the same tokens, and where the tokenizer's
+own splitting rule parts the two characters that meet. Merges never cross
+such a place, so the spliced tokens are those of the whole text. Where an
+overlap holds no such place it is doubled, up to the whole chunk, and then the chunk
+itself is doubled, so the work stays in proportion to the text.
 """
 
 from __future__ import annotations
 
 import os
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,37 +40,57 @@ def _starts(tokenizer, text: str, begin: int, end: int) -> tuple[list[int], list
     return encoding.ids, [begin + a for a, _ in encoding.offsets]
 
 
-def _splice(text: str, left, right, begin: int, end: int) -> tuple[int, int] | None:
-    """Indexes of the first token after a common boundary in (begin, end), in both token lists."""
+class _Splits:
+    """Whether a tokenizer always splits between two characters. Apostrophes depend on what is around them."""
+
+    def __init__(self, tokenizer):
+        self.rule, self.known = tokenizer.pre_tokenizer, {}
+
+    def __call__(self, pair: str) -> bool:
+        if pair not in self.known:
+            sure = self.rule is not None and "'" not in pair
+            self.known[pair] = sure and len(self.rule.pre_tokenize_str(pair)) == 2
+        return self.known[pair]
+
+
+def _splice(splits: _Splits, text: str, left, right, begin: int, end: int) -> tuple[int, int] | None:
+    """Indexes of the first token after a common boundary in [begin, end), in both token lists."""
     (left_ids, left_at), (right_ids, right_at) = left, right
-    places = {at: k for k, at in enumerate(left_at) if begin < at < end}
-    for k, at in enumerate(right_at):
-        if at >= end - 1:
+    # tokens of one character share its offset: the first of them counts
+    places: dict[int, int] = {}
+    for k in range(bisect_left(left_at, begin), len(left_at)):
+        places.setdefault(left_at[k], k)
+    for k in range(bisect_left(right_at, begin), len(right_at)):
+        at = right_at[k]
+        if at >= end:
             return None
-        if at in places and text[at] == " " and not text[at - 1].isspace() and not text[at + 1].isspace():
-            j = places[at]
-            ahead = right_ids[k : k + AGREEING]
-            if len(ahead) == AGREEING and left_ids[j : j + AGREEING] == ahead:
+        if at in places and right_at[k - 1] != at:
+            j, ahead = places[at], right_ids[k : k + AGREEING]
+            if len(ahead) == AGREEING and left_ids[j : j + AGREEING] == ahead and splits(text[at - 1 : at + 1]):
                 return j, k
     return None
 
 
 def count_long(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
     """Tokens of one text, holding the tokens of two chunks at most, unless no splice is found."""
+    # a special token that an end of a chunk cuts must not reach a splice
+    margin = max((len(t.content) for t in tokenizer.get_added_tokens_decoder().values()), default=0) + 1
+    splits = _Splits(tokenizer)
     begin, end = 0, min(chunk, len(text))
     left, first, total = _starts(tokenizer, text, begin, end), 0, 0
     while end < len(text):
         width, splice = overlap, None
         while splice is None:
             start = max(begin, end - width)
-            if start == begin:  # nothing shorter than both chunks together will do
-                end = min(end + chunk, len(text))
+            if start == begin:  # no place inside this chunk will do
+                end = min(begin + 2 * (end - begin), len(text))
                 left = _starts(tokenizer, text, begin, end)
                 break
-            stop = min(start + chunk + width, len(text))
-            right = _starts(tokenizer, text, start, stop)
-            splice = _splice(text, left, right, start, end)
             width *= 2
+            if any(splits(text[at - 1 : at + 1]) for at in range(start + margin, end - margin)):
+                stop = min(end + chunk, len(text))
+                right = _starts(tokenizer, text, start, stop)
+                splice = _splice(splits, text, left, right, start + margin, end - margin)
         if splice is not None:
             total += splice[0] - first
             begin, end, left, first = start, stop, right, splice[1]

@@ -102,9 +102,11 @@ def test_leaks_are_the_windows_a_direct_search_finds(spark, automaton_bytes):
                     ids |= of
         assert (found[doc].n_words, found[doc].hit_words, found[doc]["items"]) == (len(own), sorted(hit), sorted(ids)), doc
         hits += len(hit)
-        if hit and automaton_bytes > 60:
-            covered = [w for s in found[doc].spans for w in words(text[s.start : s.end])]
-            assert covered == [own[k] for k in sorted(hit)]
+        spans, places = [], [m.span() for m in decontamination.WORD.finditer(text or "")]
+        for k in sorted(hit):
+            start = spans.pop()[0] if k - 1 in hit else places[k][0]
+            spans.append((start, places[k][1]))
+        assert [tuple(s) for s in found[doc].spans] == spans
     assert hits > 50
 
 
@@ -142,6 +144,27 @@ def test_long_texts_have_the_tokens_of_the_whole(spark):
         assert (found[doc].n_tokens, found[doc].over_limit, found[doc].n_bytes) == (n, n > 512, len((text or "").encode()))
 
 
+def test_long_texts_without_spaces_are_encoded_about_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, rng, read = token_counts.load_tokenizer(path), random.Random(4), []
+
+    class Counted:
+        pre_tokenizer, get_added_tokens_decoder = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder
+
+        def encode(self, text, **settings):
+            read.append(len(text))
+            return tokenizer.encode(text, **settings)
+
+    letters = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(30_000))
+    stops = "".join(c + "\u3002" * (rng.random() < 0.05) for c in letters)
+    table = "\n".join(f"{rng.randrange(10**6)},{rng.choice(WORDS)}" for _ in range(4000))
+    for text, most in ((stops, 1.5), (table, 1.5), (letters, 2.5)):
+        read.clear()
+        n = token_counts.count_long(Counted(), text, chunk=2048, overlap=256)
+        assert n == len(tokenizer.encode(text, add_special_tokens=False).ids)
+        assert sum(read) < most * len(text)
+
+
 def test_languages_are_told_apart_and_mixed_texts_split(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language_id.learn_languages(docs.where(language_id.fold(F.col("doc_id")) != 0))
@@ -223,8 +246,30 @@ def test_templates_see_the_whole_conversation(spark):
     assert [r.piece for r in chat_format.format_turns(turns, numbered).orderBy("turn").collect()] == [f"{k}:t{k} " for k in range(40)]
     shortened = lambda messages: "".join("-" if k < len(messages) - 30 else t for k, (_, t) in enumerate(messages))
     assert [r.rewrites for r in chat_format.format_turns(turns, shortened).orderBy("turn").collect()] == [k >= 30 for k in range(40)]
-    whole, alone = (chat_format.format_turns(turns, context=c).orderBy("turn").collect() for c in (None, 0))
-    assert whole == alone
+
+
+def test_templates_that_refuse_lone_turns_see_whole_prefixes():
+    def user_first(messages):
+        if not messages or messages[0][0] != "user":
+            raise ValueError("a conversation starts with its user")
+        return "<s>" + "".join(f"{r}:{t};" for r, t in messages)
+
+    messages = [(("user", "assistant")[k % 2], str(k)) for k in range(9)]
+    assert "".join(chat_format.turn_pieces(user_first, messages)) == user_first(messages)
+    with pytest.raises(ValueError):
+        chat_format.turn_pieces(user_first, messages[1:])
+
+
+def test_local_templates_cost_in_proportion_to_the_turns():
+    rendered = []
+
+    def counted(messages):
+        rendered.append(len(messages))
+        return "<s>" + chat_format.tagged_turns(messages)
+
+    messages = [("user", f"t{k}") for k in range(10_000)]
+    assert "".join(chat_format.turn_pieces(counted, messages)) == counted(messages)
+    assert sum(rendered) < 6 * len(messages)
 
 
 def test_mixture_meets_its_targets(spark):
