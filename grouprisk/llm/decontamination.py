@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from grouprisk.llm.textblocks import WORD_BYTES
 from grouprisk.session import fresh_dir
 
-#: Benchmark text bytes in one automaton. A larger benchmark is searched in several passes.
-AUTOMATON_BYTES = 8 << 20
+#: Benchmark text bytes in one automaton, which takes about 150 times as much memory. A larger benchmark is searched in several passes.
+AUTOMATON_BYTES = 3 << 20
 
 #: Word characters after lower-casing A-Z: everything but ASCII separators.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -33,8 +33,14 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_TO_WORDS).split()
 
 
+def _symbols(numbers: list[int]) -> tuple[int, ...]:
+    """Two symbols for each word number, as a node of the automaton finds its next one by trying all in turn."""
+    numbers = np.array(numbers, np.int64)
+    return tuple(np.column_stack([numbers >> 8, (numbers & 255) | 1 << 30]).ravel().tolist())
+
+
 class WindowSearch:
-    """An Aho-Corasick automaton over all windows of the items, with numbered words as its symbols."""
+    """An Aho-Corasick automaton over all windows of the items, with numbered words in place of letters."""
 
     def __init__(self, items: list[tuple[int, str | None]], window: int):
         import ahocorasick
@@ -44,17 +50,17 @@ class WindowSearch:
         self.shared: dict[int, set[int]] = {}  # all items of the windows that several have
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
         for item, text in items:
-            words = [self.numbers.setdefault(word, len(self.numbers) + 1) for word in words_of(text)]
-            size = min(window, len(words))
-            for k in range(len(words) - size + 1 if words else 0):
-                self._add(tuple(words[k : k + size]), item)
+            words = _symbols([self.numbers.setdefault(word, len(self.numbers) + 256) for word in words_of(text)])
+            size = min(2 * window, len(words))
+            for k in range(0, len(words) - size + 1 if words else 0, 2):
+                self._add(words[k : k + size], item)
         self.automaton.make_automaton()
 
     def _add(self, key: tuple[int, ...], item: int) -> None:
         place = self.automaton.get(key, -1)
         if place < 0:
             self.automaton.add_word(key, len(self.owners))
-            self.sizes.append(len(key))
+            self.sizes.append(len(key) // 2)
             self.owners.append(item)
         elif item != self.owners[place]:
             self.shared.setdefault(place, {self.owners[place]}).add(item)
@@ -64,8 +70,9 @@ class WindowSearch:
         hit, places = np.zeros(len(words), bool), set()
         if self.owners and words:
             known = self.numbers.get
-            for last, place in self.automaton.iter(tuple([known(word, 0) for word in words])):
-                hit[last + 1 - self.sizes[place] : last + 1] = True
+            for last, place in self.automaton.iter(_symbols([known(word, 0) for word in words])):
+                end = last // 2 + 1
+                hit[end - self.sizes[place] : end] = True
                 places.add(place)
         items: set[int] = set()
         for place in places:
