@@ -14,7 +14,7 @@ Layout:
 - ``operators``: DataFrame-to-DataFrame steps (group dictionaries, encoders,
   splits, row weights, group metrics, running mixtures, Pareto frontiers).
 - ``learners``: weighted learners whose passes over the rows run on executors
-  (least squares from moments, logistic regression by Newton passes, batch
+  (least squares from QR factors, logistic regression by Newton passes,
   perceptron, one-hidden-layer network).
 - ``training``: the reweighting loops (minimax, bounded, equal error).
 - ``plans``: end-to-end jobs over a folder of tables, one per report,

@@ -2,8 +2,7 @@
 
 Learners that pass over the rows again and again (Newton steps, a network's
 backward pass) hand a function ``block(z, y) -> vector`` to :func:`design_sums`,
-which runs it over a design packed once by :func:`pack`. :func:`arrow_cell_sums`
-serves single passes over plain rows. Either way the driver receives
+which runs it over a design packed once by :func:`pack`. The driver receives
 ``cells x width`` numbers whatever the row count.
 """
 
@@ -17,7 +16,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -28,10 +26,14 @@ if TYPE_CHECKING:
     from grouprisk.learners.logistic import Design
 
 
-def _features(batch: pa.RecordBatch, p: int) -> np.ndarray:
-    """The features of an Arrow batch as an ``n x (p - 1)`` float matrix."""
-    flat = pc.list_flatten(batch.column("__z")).to_numpy(zero_copy_only=False)
-    return flat.astype(float, copy=False).reshape(batch.num_rows, p - 1)
+def rows_by_cell(batch: pa.RecordBatch, cell_cols: Sequence[str]) -> dict[tuple, list[int]]:
+    """The places of each cell's rows in a batch."""
+    if not cell_cols:
+        return {(): list(range(batch.num_rows))} if batch.num_rows else {}
+    places: dict[tuple, list[int]] = {}
+    for row, key in enumerate(zip(*(batch.column(c).to_pylist() for c in cell_cols))):
+        places.setdefault(key, []).append(row)
+    return places
 
 
 def upper(m: np.ndarray) -> np.ndarray:
@@ -65,9 +67,7 @@ def pack(frame: DataFrame, cell_cols: Sequence[str]) -> DataFrame:
             y = batch.column("__y").to_numpy(zero_copy_only=False).astype(float, copy=False)
             z = pc.list_flatten(batch.column("__z")).to_numpy(zero_copy_only=False).astype(float, copy=False)
             z = np.hstack([np.ones((len(y), 1)), z.reshape(len(y), -1)])
-            places: dict[tuple, list[int]] = {}
-            for row, key in enumerate(zip(*(batch.column(c).to_pylist() for c in cell_cols)) if cell_cols else [()] * len(y)):
-                places.setdefault(key, []).append(row)
+            places = rows_by_cell(batch, cell_cols)
             columns = [pa.array(values, f.type) for values, f in zip(zip(*places), out_schema)]
             columns += [
                 pa.array([len(rows) for rows in places.values()], pa.int64()),
@@ -79,98 +79,53 @@ def pack(frame: DataFrame, cell_cols: Sequence[str]) -> DataFrame:
     return frame.select(*cell_cols, "__y", "__z").mapInArrow(blocks, schema)
 
 
-def design_sums(
-    d: "Design", width: int, block: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> tuple[pd.DataFrame, np.ndarray]:
-    """The design's cells and the ``cells x width`` sums of ``block`` over each cell's rows.
+def task_sums(
+    d: "Design", width: int, total: Callable[[Iterator[tuple[int, np.ndarray, np.ndarray]]], np.ndarray]
+) -> np.ndarray:
+    """The sum over all tasks of the ``width`` numbers that ``total`` returns for a task's blocks ``(cell, z, y)``.
 
-    Every task returns one binary row with the sums of all cells. Rows of many tasks are first
-    added up on the executors, :data:`FAN_IN` at a time.
+    ``cell`` is a place in ``d.cells``. Results of many tasks are first added up on the executors, :data:`FAN_IN` at a time.
     """
     cell_cols, p = d.cell_cols, d.p
     place = {key: k for k, key in enumerate(d.cells[cell_cols].itertuples(index=False, name=None))} if cell_cols else {(): 0}
-    shape = (len(place), width)
 
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for batch in batches:
             keys = zip(*(batch.column(c).to_pylist() for c in cell_cols)) if cell_cols else [()] * batch.num_rows
             for key, y, z in zip(keys, batch.column("__y"), batch.column("__z")):
                 y = np.frombuffer(y.as_buffer())
-                sums[place[key]] += block(np.frombuffer(z.as_buffer()).reshape(len(y), p), y)
-        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
+                yield place[key], np.frombuffer(z.as_buffer()).reshape(len(y), p), y
+
+    def row(sums: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield row(total(blocks(batches)))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
+        sums = np.zeros(width)
         for batch in batches:
             for part in batch.column("sums"):
-                sums += np.frombuffer(part.as_buffer()).reshape(shape)
-        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
+                sums += np.frombuffer(part.as_buffer())
+        yield row(sums)
 
-    found, tasks = d.frame.mapInArrow(total, "sums binary"), d.tasks
+    found, tasks = d.frame.mapInArrow(first, "sums binary"), d.tasks
     while tasks > FAN_IN:
         tasks = -(-tasks // FAN_IN)
         found = found.repartition(tasks).mapInArrow(merge, "sums binary")
-    parts = [np.frombuffer(bytes(row.sums)).reshape(shape) for row in found.collect()]
-    return d.cells[cell_cols], np.sum(parts, axis=0) if parts else np.zeros(shape)
+    return np.sum([np.zeros(width), *(np.frombuffer(bytes(r.sums)) for r in found.collect())], axis=0)
 
 
-def arrow_cell_sums(
-    frame: DataFrame,
-    cell_cols: Sequence[str],
-    p: int,
-    width: int,
-    block: Callable[[np.ndarray, np.ndarray], np.ndarray],
+def design_sums(
+    d: "Design", width: int, block: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> tuple[pd.DataFrame, np.ndarray]:
-    """Cells (sorted) and the ``cells x width`` sums of ``block`` over each cell's rows.
+    """The design's cells and the ``cells x width`` sums of ``block`` over each cell's rows."""
+    shape = (len(d.cells), width)
 
-    ``frame`` holds the cell columns, the label ``__y`` and the ``p - 1``
-    features in the array column ``__z``.
-    ``block(z, y)`` gets ``z = (1, features)`` and the labels of one cell's
-    rows in one batch. Batches arrive as Arrow record batches; list columns
-    are flattened into a matrix without a Python object per row.
-    """
-    cell_cols = list(cell_cols)
-    key_fields = [frame.schema[c] for c in cell_cols]
-    schema = T.StructType(
-        [*key_fields, T.StructField("__k", T.IntegerType()), T.StructField("__v", T.DoubleType())]
-    )
-    out_schema = to_arrow_schema(schema)
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc: dict = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = _features(batch, p)
-            z = np.hstack([np.ones((len(x), 1)), x])
-            y = batch.column("__y").to_numpy(zero_copy_only=False).astype(float, copy=False)
-            if cell_cols:
-                keys = pd.MultiIndex.from_arrays(
-                    [batch.column(c).to_pandas() for c in cell_cols]
-                ) if len(cell_cols) > 1 else pd.Index(batch.column(cell_cols[0]).to_pandas())
-                codes, uniques = pd.factorize(keys, use_na_sentinel=False)
-                for code, key in enumerate(uniques):
-                    rows = codes == code
-                    k = key if isinstance(key, tuple) else (key,)
-                    k = tuple(None if (v is not None and v != v) else v for v in k)
-                    acc[k] = acc.get(k, 0.0) + block(z[rows], y[rows])
-            else:
-                acc[()] = acc.get((), 0.0) + block(z, y)
-        for k, vec in acc.items():
-            columns = [pa.array([v] * width, type=f.type) for v, f in zip(k, out_schema)]
-            columns += [pa.array(np.arange(width, dtype="int32")), pa.array(np.asarray(vec, float))]
-            yield pa.RecordBatch.from_arrays(columns, schema=out_schema)
+    def total(blocks: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarray:
+        sums = np.zeros(shape)
+        for cell, z, y in blocks:
+            sums[cell] += block(z, y)
+        return sums.ravel()
 
-    summed = (
-        frame.mapInArrow(partial, schema)
-        .groupBy(*cell_cols, "__k")
-        .agg(F.sum("__v").alias("__v"))
-        .collect()
-    )
-    blocks: dict = {}
-    for r in summed:
-        blocks.setdefault(tuple(r[c] for c in cell_cols), np.zeros(width))[r["__k"]] = r["__v"]
-    keys = sorted(blocks, key=lambda t: tuple((v is None, str(v)) for v in t))
-    arr = np.array([blocks[k] for k in keys]).reshape(len(keys), width)
-    return pd.DataFrame(keys, columns=list(cell_cols)), arr
+    return d.cells[d.cell_cols], task_sums(d, shape[0] * width, total).reshape(shape)

@@ -1,53 +1,49 @@
-"""Second moments per cell, and weighted least squares solved from them.
+"""Least squares per cell: a small triangle of numbers stands in for each cell's rows.
 
-Least squares needs only ``sum z z^T``, ``sum z y`` and ``sum y^2`` with
-``z = (1, x)``. Because weights are constant per cell, the weighted sums are
-weighted sums of per-cell sums, and a group's squared error under any
-coefficients is ``Syy - 2 b.Szy + b^T Szz b`` over its cells. So one
-distributed pass serves every round of a training run and every bound of a
-sweep.
+With ``z = (1, x)``, a QR decomposition turns a cell's rows ``(z, y)`` into a triangle ``R`` for which
+``|R v| = |(z, y) v|`` whatever ``v``. Because weights are constant per cell, the weighted fit needs only the
+cells' triangles, each times the root of its weight, and a group's squared error under coefficients ``b`` is
+``|R (b, -1)|^2`` over its cells. So one distributed pass serves every round of a training run and every
+bound of a sweep. Unlike sums of products, triangles keep full precision when features nearly depend on
+each other.
 
 Two passes over the rows are made:
 
-1. one global aggregate for the feature means (the shift that keeps the
-   sums well conditioned), minima and maxima (constant features get
+1. one global aggregate for the feature means (the shift), minima and maxima (constant features get
    coefficient 0) and the largest absolute label;
-2. one hash aggregation by cell of the shifted sums. Narrow inputs use plain
-   SQL ``sum`` expressions (whole-stage code generation); wide ones sum
-   blocks per Arrow batch with NumPy and merge them with a Spark aggregation
-   keyed by (cell, entry), so no single task ever holds more than one cell's
-   block.
+2. one pass that reduces every Arrow batch to a triangle per cell. Triangles of one cell are stacked and
+   reduced again, first among some tasks and then among all, so no task holds more than one per cell.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from grouprisk.learners.cellsums import arrow_cell_sums, symmetric, upper
-
-# Above this many features the per-cell sums are formed with NumPy per batch.
-WIDE_FEATURES = 24
+from grouprisk.learners.cellsums import FAN_IN, rows_by_cell
 
 
 @dataclass
 class CellMoments:
-    """Shifted second moments of each cell.
+    """What least squares needs of each cell.
 
-    ``cells`` holds the cell key columns; arrays are indexed by cell. ``zz``,
-    ``zy`` and ``yy`` use ``z = (1, x_kept - x_shift)`` and ``y - y_shift``.
+    ``cells`` holds the cell key columns; arrays are indexed by cell. ``factor`` holds
+    the triangles of the rows ``(z, y - y_shift)`` with ``z = (1, x_kept - x_shift)``.
     """
 
     cells: pd.DataFrame
     n: np.ndarray
-    zz: np.ndarray
-    zy: np.ndarray
-    yy: np.ndarray
+    factor: np.ndarray
     features: list[str]
     kept: np.ndarray
     x_shift: np.ndarray
@@ -58,6 +54,12 @@ class CellMoments:
     def total(self) -> int:
         return int(self.n.sum())
 
+    @property
+    def zz(self) -> np.ndarray:
+        """The sums of ``z z^T``."""
+        z = self.factor[:, :, :-1]
+        return np.einsum("cri,crj->cij", z, z)
+
 
 def _global_stats(df: DataFrame, features: Sequence[str], label: str) -> dict:
     aggs = []
@@ -72,7 +74,7 @@ def _global_stats(df: DataFrame, features: Sequence[str], label: str) -> dict:
 def cell_moments(
     df: DataFrame, features: Sequence[str], label: str, cell_cols: Sequence[str]
 ) -> CellMoments:
-    """Per-cell shifted moments of ``label`` on ``features``.
+    """What least squares of ``label`` on ``features`` needs of each cell.
 
     ``df`` must already hold only the rows to fit (no nulls in the features or
     the label). Its cells must be few: they are collected to the driver.
@@ -86,18 +88,10 @@ def cell_moments(
         [stats[f"lo{i}"] != stats[f"hi{i}"] for i in range(len(features))], dtype=bool
     )
     y_shift = float(stats["my"])
-    zcols = [F.lit(1.0)] + [
-        F.col(f).cast("double") - F.lit(float(x_shift[i]))
-        for i, f in enumerate(features)
-        if kept[i]
-    ]
-    yc = F.col(label).cast("double") - F.lit(y_shift)
-    p = len(zcols)
-    if p - 1 <= WIDE_FEATURES:
-        cells, n, zz, zy, yy = _sql_sums(df, zcols, yc, list(cell_cols))
-    else:
-        cells, n, zz, zy, yy = _arrow_sums(df, zcols, yc, list(cell_cols))
-    return CellMoments(cells, n, zz, zy, yy, features, kept, x_shift, y_shift, float(stats["ya"]))
+    z = [F.col(f).cast("double") - F.lit(float(m)) for f, m, k in zip(features, x_shift, kept) if k]
+    rows = F.array(F.lit(1.0), *z, F.col(label).cast("double") - F.lit(y_shift))
+    cells, n, factor = _cell_factors(df.select(*cell_cols, rows.alias("__row")), list(cell_cols), len(z) + 2)
+    return CellMoments(cells, n, factor, features, kept, x_shift, y_shift, float(stats["ya"]))
 
 
 def group_moments(df: DataFrame, features: Sequence[str], label: str, group_types: Sequence[str]) -> CellMoments:
@@ -111,52 +105,51 @@ def group_moments(df: DataFrame, features: Sequence[str], label: str, group_type
     return cell_moments(df.select(*used, F.inline(groups)), features, label, ["group_type", "group"])
 
 
-def _collect_cells(rows, cell_cols):
-    return pd.DataFrame([[r[c] for c in cell_cols] for r in rows], columns=cell_cols)
-
-
-def _sql_sums(df, zcols, yc, cell_cols):
-    p = len(zcols)
-    pairs = [(i, j) for i in range(p) for j in range(i, p)]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(zcols[i] * zcols[j]).alias(f"zz{i}_{j}") for i, j in pairs]
-    aggs += [F.sum(zcols[i] * yc).alias(f"zy{i}") for i in range(p)]
-    aggs += [F.sum(yc * yc).alias("yy")]
-    grouped = df.groupBy(*cell_cols) if cell_cols else df.groupBy()
-    rows = grouped.agg(*aggs).collect()
-    rows.sort(key=lambda r: tuple((v is None, str(v)) for v in (r[c] for c in cell_cols)))
-    C = len(rows)
-    zz = np.zeros((C, p, p))
-    zy = np.zeros((C, p))
-    for k, r in enumerate(rows):
-        for i, j in pairs:
-            zz[k, i, j] = zz[k, j, i] = r[f"zz{i}_{j}"]
-        zy[k] = [r[f"zy{i}"] for i in range(p)]
-    n = np.array([r["n"] for r in rows], dtype=float)
-    yy = np.array([r["yy"] for r in rows], dtype=float)
-    return _collect_cells(rows, cell_cols), n, zz, zy, yy
-
-
-def _arrow_sums(df, zcols, yc, cell_cols):
-    p = len(zcols)
-    tri = p * (p + 1) // 2
-    width = tri + p + 2
-    base = df.select(
-        *[F.col(c) for c in cell_cols],
-        F.array(*[z for z in zcols[1:]]).alias("__z"),
-        yc.alias("__y"),
-    )
-
-    def block(z: np.ndarray, y: np.ndarray) -> np.ndarray:
-        # z'z is symmetric: only its upper triangle leaves the task
-        return np.concatenate([upper(z.T @ z), z.T @ y, [y @ y, float(len(y))]])
-
-    cells, blocks = arrow_cell_sums(base, cell_cols, p, width, block)
-    zz = symmetric(blocks[:, :tri], p)
-    zy = blocks[:, tri : tri + p]
-    yy = blocks[:, tri + p]
-    n = blocks[:, tri + p + 1]
-    return cells, n, zz, zy, yy
+class _Factors(dict):
+    """Rows and triangle of each cell met so far."""
+
+    def add(self, key: tuple, n: int, rows: np.ndarray) -> None:
+        seen, factor = self.get(key, (0, rows[:0]))
+        self[key] = seen + n, np.linalg.qr(np.vstack([factor, rows]), mode="r")
+
+    def batch(self, schema: pa.Schema, part: int) -> pa.RecordBatch:
+        values = [(*key, part, n, factor.tobytes()) for key, (n, factor) in self.items()]
+        columns = zip(*values) if values else [()] * len(schema)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def _cell_factors(rows: DataFrame, cell_cols: list[str], width: int) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """Cells (sorted), their numbers of rows and the triangles of their ``__row`` arrays."""
+    own = [("__part", T.IntegerType()), ("__n", T.LongType()), ("__factor", T.BinaryType())]
+    schema = T.StructType([*[rows.schema[c] for c in cell_cols], *[T.StructField(n, t) for n, t in own]])
+    arrow = to_arrow_schema(schema)
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _Factors()
+        for batch in batches:
+            values = pc.list_flatten(batch.column("__row")).to_numpy(zero_copy_only=False).reshape(-1, width)
+            for key, places in rows_by_cell(batch, cell_cols).items():
+                found.add(key, len(places), values[places])
+        yield found.batch(arrow, TaskContext.get().partitionId() % FAN_IN)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _Factors()
+        for batch in batches:
+            counts, factors = batch.column("__n").to_pylist(), batch.column("__factor").to_pylist()
+            for key, places in rows_by_cell(batch, cell_cols).items():
+                stacked = np.frombuffer(b"".join(factors[k] for k in places)).reshape(-1, width)
+                found.add(key, sum(counts[k] for k in places), stacked)
+        yield found.batch(arrow, 0)
+
+    merged = rows.mapInArrow(reduce, schema).repartition(*cell_cols, "__part").mapInArrow(merge, schema)
+    found = merged.repartition(*cell_cols, "__part").mapInArrow(merge, schema).collect()
+    found.sort(key=lambda r: tuple((r[c] is None, str(r[c])) for c in cell_cols))
+    factor = np.zeros((len(found), width, width))
+    for k, row in enumerate(found):
+        own_rows = np.frombuffer(bytes(row["__factor"])).reshape(-1, width)
+        factor[k, : len(own_rows)] = own_rows
+    cells = pd.DataFrame([[r[c] for c in cell_cols] for r in found], columns=cell_cols)
+    return cells, np.array([r["__n"] for r in found], float), factor
 
 
 def solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -169,16 +162,17 @@ def solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def fit_weighted(m: CellMoments, cell_weights: np.ndarray) -> np.ndarray:
-    """Coefficients in shifted coordinates minimising the weighted squared error."""
-    a = np.einsum("c,cij->ij", cell_weights, m.zz)
-    b = np.einsum("c,ci->i", cell_weights, m.zy)
-    return solve(a, b)
+    """Coefficients in shifted coordinates minimising the weighted squared error; weights are 0 or more."""
+    rows = (np.sqrt(cell_weights)[:, None, None] * m.factor).reshape(-1, m.factor.shape[2])
+    z, y = rows[:, :-1], rows[:, -1]
+    scale = np.linalg.norm(z, axis=0)
+    scale[scale == 0] = 1.0
+    return np.linalg.lstsq(z / scale, y, rcond=None)[0] / scale
 
 
 def cell_sse(m: CellMoments, beta: np.ndarray) -> np.ndarray:
     """Sum of squared errors of each cell under shifted coefficients ``beta``."""
-    quad = np.einsum("i,cij,j->c", beta, m.zz, beta)
-    return np.maximum(m.yy - 2.0 * m.zy @ beta + quad, 0.0)
+    return np.square(m.factor @ np.append(beta, -1.0)).sum(axis=1)
 
 
 def original_coefficients(m: CellMoments, beta: np.ndarray) -> tuple[float, np.ndarray]:

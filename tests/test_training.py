@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from grouprisk.learners import moments
 from grouprisk.learners.moments import cell_moments, cell_sse, fit_weighted
 from grouprisk.plans import classifier_runs, regression_runs
 from grouprisk.training.classification import train_paired
@@ -107,11 +107,25 @@ def test_flagship_keeps_documents_of_unknown_language(spark, odd):
     assert np.isclose(rows["final_weight"].sum(), 1.0)
 
 
-@pytest.mark.parametrize("wide_from", [None, 0])
-def test_moments_match_row_level_numpy(spark, sf001, monkeypatch, wide_from):
-    if wide_from is not None:
-        # force the Arrow-batch path, which wide feature sets take
-        monkeypatch.setattr(moments, "WIDE_FEATURES", wide_from)
+def test_nearly_dependent_features_are_fitted_as_by_a_dense_solve(spark):
+    # made-up rows: the second feature follows the first but for a millionth
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(3000, 3)) + 50
+    x[:, 1] = x[:, 0] + 1e-6 * x[:, 1]
+    y = x @ [1.0, -2.0, 0.5] + 1e5 * (x[:, 1] - x[:, 0]) + rng.normal(size=3000)
+    g = rng.integers(0, 40, 3000)
+    df = spark.createDataFrame(pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "c": x[:, 2], "y": y, "g": g})).repartition(6)
+    m = cell_moments(df, ["a", "b", "c"], "y", ["g"])
+    w = np.linspace(0.0, 2.0, 40)
+    beta = fit_weighted(m, w)
+    z = np.column_stack([np.ones(3000), x - m.x_shift])
+    root = np.sqrt(w[[m.cells["g"].tolist().index(k) for k in g]])
+    dense = np.linalg.lstsq(z * root[:, None], (y - m.y_shift) * root, rcond=None)[0]
+    assert z @ beta == pytest.approx(z @ dense, rel=1e-8, abs=1e-8)
+    assert cell_sse(m, beta).sum() == pytest.approx(np.square(y - m.y_shift - z @ dense).sum(), rel=1e-8)
+
+
+def test_moments_match_row_level_numpy(spark, sf001):
     rows = regression_runs.bike_rows(spark, sf001)
     pdf = rows.toPandas()
     m = cell_moments(rows, regression_runs.BIKE_FEATURES, "rented_bike_count", ["season"])

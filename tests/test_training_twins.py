@@ -45,7 +45,7 @@ def test_linear_fit(spark, sf001):
     _, x, y = table(runs.bike_rows(spark, sf001), runs.BIKE_FEATURES, "rented_bike_count")
     found = spark_rows(runs.fit_linear(spark, sf001))
     beta, z = solve(x, y, np.ones(len(y)))  # features nearly determine each other, so predictions are compared
-    assert z @ found["coefficient"].to_numpy() == pytest.approx(z @ beta, rel=1e-3, abs=0.5)
+    assert z @ found["coefficient"].to_numpy() == pytest.approx(z @ beta, rel=1e-8, abs=1e-6)
     assert (found["n"] == len(y)).all()
 
 
