@@ -269,7 +269,14 @@ def test_local_templates_cost_in_proportion_to_the_turns():
 
     messages = [("user", f"t{k}") for k in range(10_000)]
     assert "".join(chat_format.turn_pieces(counted, messages)) == counted(messages)
-    assert sum(rendered) < 6 * len(messages)
+    assert rendered == [*range(1, len(messages) + 1), len(messages)]
+
+
+def test_history_rewritten_for_one_turn_only_is_found():
+    # Made-up turns; the template marks the first one only while there are three.
+    marks_three = lambda messages: ("!" if len(messages) == 3 else "-") + "".join(t for _, t in messages)
+    messages = [("user", f"t{k}") for k in range(5)]
+    assert chat_format.turn_pieces(marks_three, messages) == ["-t0", "t1", None, None, "t4"]
 
 
 def test_mixture_meets_its_targets(spark):
