@@ -263,6 +263,10 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5, count_
         )
         _open_bands(classed).write.parquet(f"{path}/open/turn={turn}")
         members = spark.read.parquet(f"{path}/open/turn={turn}")
+        if not turn:  # later turns and comparisons need no other texts, so most texts are never shuffled again
+            compared = members.select(F.col("node").alias("doc_id")).distinct()
+            docs.join(compared, "doc_id", "left_semi").distinct().write.parquet(f"{path}/compared")
+            docs = spark.read.parquet(f"{path}/compared")
         pairs = _pair_with_centres(members, turn)
         if turn:
             pairs = pairs.join(spark.read.parquet(f"{path}/likely"), ["a", "b"], "left_anti")
@@ -277,9 +281,6 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5, count_
 
     # a centre has met all members of its band, so only bands of three texts or more can hide a link
     left = members.where("n > 2").select("node", "size", F.col("band").alias("part"))
-    compared = left.select("node").union(known.select("node")).distinct()
-    docs.join(compared.toDF("doc_id"), "doc_id", "left_semi").distinct().write.parquet(f"{path}/compared")
-    docs = spark.read.parquet(f"{path}/compared")
     ties = _compare_groups(left, docs, threshold, words).where("least < node").select(F.col("least").alias("a"), F.col("node").alias("b"))
     ties.distinct().write.parquet(f"{path}/ties")
     known = connected_components(spark.read.parquet(f"{path}/links").select("a", "b").union(spark.read.parquet(f"{path}/ties")))

@@ -417,3 +417,19 @@ def test_copies_are_equal_but_for_whitespace(spark, table_bytes):
         for i in ids:
             expected[(i, keep, len(ids), i == keep, hashlib.sha256(text.encode()).hexdigest())] += 1
     assert Counter(map(tuple, exact_copies.find_copies(documents(spark, rows), table_bytes).collect())) == expected
+
+
+def test_similarity_join_reads_all_texts_twice_only(spark):
+    # made-up texts: families of edited copies, and texts like no other
+    rows = [(10 * k + j, " ".join(f"w{k}x{i}" for i in range(40)) + f" end{j}") for k in range(20) for j in range(1 + 3 * (k % 2))]
+    met = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            met.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).mapInArrow(count, "doc_id long, text string")
+    found = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates.join_similar(docs).collect()}
+    assert found == {i: (i // 10 * 10, 3 * (i // 10 % 2)) for i, _ in rows}
+    assert met.value == 2 * len(rows)
